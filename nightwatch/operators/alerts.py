@@ -66,6 +66,11 @@ def outbox(matched: DataFrame) -> DataFrame:
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
     )
+    return with_payload(grouped)
+
+
+def with_payload(grouped: DataFrame) -> DataFrame:
+    """Add the alert message text to outbox rows."""
     payload = F.format_string(
         "%s from %s: %d events between %s and %s, max risk %d",
         F.col("threat_type"),

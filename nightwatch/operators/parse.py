@@ -95,9 +95,10 @@ def read_valid_logs(records: DataFrame, timezone: str = "UTC", distinct: bool =
     return valid_logs(parse_json_logs(records, timezone, distinct=distinct))
 
 
-def quarantine_bad_records(records: DataFrame, max_ahead_seconds: int = MAX_AHEAD_SECONDS) -> DataFrame:
+def quarantine_bad_records(records: DataFrame, max_ahead_seconds: int = MAX_AHEAD_SECONDS,
+                           distinct: bool = True) -> DataFrame:
     """Every distinct record that valid logs leave out, with the first reason that applies."""
-    env = decode_envelope(records)
+    env = decode_envelope(records, distinct=distinct)
     log = F.from_json("log_data", LOG_SCHEMA)
     # Null unless the payload is one JSON object (arrays, scalars, truncated or
     # malformed text and empty strings give null).

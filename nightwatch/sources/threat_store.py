@@ -98,13 +98,19 @@ def _column_types(schema: T.StructType, url: str, long_text: set[str]) -> str:
     return ", ".join(f"{_quote(f.name)} {_sql_type(f.dataType, url, f.name in long_text)}" for f in schema.fields)
 
 
-def _execute(spark: SparkSession, url: str, statements: list[str], properties: dict) -> None:
-    """Run control statements on the store from the Spark driver, in one transaction."""
+def _connect(spark: SparkSession, url: str, properties: dict):
     jvm = spark.sparkContext._jvm
+    if "driver" in properties:
+        jvm.java.lang.Class.forName(properties["driver"])
     props = jvm.java.util.Properties()
     for k, v in properties.items():
         props.setProperty(k, v)
-    conn = jvm.java.sql.DriverManager.getConnection(url, props)
+    return jvm.java.sql.DriverManager.getConnection(url, props)
+
+
+def _execute(spark: SparkSession, url: str, statements: list[str], properties: dict) -> None:
+    """Run control statements on the store from the Spark driver, in one transaction."""
+    conn = _connect(spark, url, properties)
     try:
         conn.setAutoCommit(False)
         stmt = conn.createStatement()
@@ -119,11 +125,7 @@ def _execute(spark: SparkSession, url: str, statements: list[str], properties: d
 
 
 def _table_exists(spark: SparkSession, url: str, table: str, properties: dict) -> bool:
-    jvm = spark.sparkContext._jvm
-    props = jvm.java.util.Properties()
-    for k, v in properties.items():
-        props.setProperty(k, v)
-    conn = jvm.java.sql.DriverManager.getConnection(url, props)
+    conn = _connect(spark, url, properties)
     try:
         meta = conn.getMetaData()
         for candidate in (table, table.upper(), table.lower()):
@@ -150,16 +152,18 @@ def upsert_jdbc(df: DataFrame, url: str, table: str, keys: list[str], properties
         )
     stage = f"{table}_stage_{uuid.uuid4().hex[:10]}"
     unique = df.dropDuplicates(keys)
-    unique.write.option("createTableColumnTypes", _column_types(df.schema, url, long_cols)).jdbc(
-        url, stage, mode="overwrite", properties=props
-    )
+    unique.write.jdbc(url, stage, mode="overwrite", properties=props)
     match = " AND ".join(f"t.{_quote(k)} = s.{_quote(k)}" for k in keys)
     cols = ", ".join(_quote(c) for c in df.columns)
+    # The staging table has the writer's default types; cast to the target's.
+    casts = ", ".join(
+        f"CAST({_quote(f.name)} AS {_sql_type(f.dataType, url, f.name in long_cols)})" for f in df.schema.fields
+    )
     _execute(
         spark, url,
         [
             f"DELETE FROM {table} t WHERE EXISTS (SELECT 1 FROM {stage} s WHERE {match})",
-            f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {stage}",
+            f"INSERT INTO {table} ({cols}) SELECT {casts} FROM {stage}",
             f"DROP TABLE {stage}",
         ],
         props,
