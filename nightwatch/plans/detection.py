@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from nightwatch.functions.network import is_internal_ip
 from nightwatch.functions.rules import failed_attempt, risk_score, threat_label
-from nightwatch.operators import detect, parse
+from nightwatch.operators import dedupe, detect, parse
 from nightwatch.operators.rolling import Count, Distinct, rolling_metrics
 from nightwatch.schemas import PARSED_COLUMNS, RECORD_ID, THREAT_COLUMNS
 from nightwatch.sources.tables import read_table
@@ -181,3 +181,7 @@ def detect_rare_night_access(spark: SparkSession, folder: str, max_events: int =
 def detect_all_rules(spark: SparkSession, folder: str) -> DataFrame:
     out = detect.detect_all_rules(candidate_logs(spark, folder), dedupe_by=RECORD_ID)
     return out.select("partition", "offset", "source_ip", "timestamp", "rules", "threat_type", "risk_score")
+
+
+def dedupe_log_records(spark: SparkSession, folder: str) -> DataFrame:
+    return dedupe.drop_retries(log_records(spark, folder))
