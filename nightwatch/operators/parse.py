@@ -45,11 +45,14 @@ def parse_envelope(envelope: DataFrame, timezone: str = "UTC") -> DataFrame:
     Extra columns of the envelope (record identity) are carried through.
     """
     carried = [c for c in envelope.columns if c not in ("log_key", "log_data", "kafka_timestamp")]
+    # The payload is parsed once, inside a generator: filters on parsed fields
+    # then stay above it instead of being pushed down as extra, narrowed
+    # parses of the same text.
     parsed = envelope.select(
         *carried,
-        F.from_json("log_data", LOG_SCHEMA).alias("log"),
+        F.inline(F.array(F.from_json("log_data", LOG_SCHEMA))),
         "kafka_timestamp",
-    ).select(*carried, *[F.col(f"log.{f}").alias(f) for f in LOG_FIELDS], "kafka_timestamp")
+    ).select(*carried, *LOG_FIELDS, "kafka_timestamp")
     return with_time_features(parsed.where(F.col("source_ip").isNotNull()), timezone).withColumn(
         "is_internal_ip", is_internal_ip(F.col("source_ip"))
     )

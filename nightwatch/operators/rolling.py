@@ -116,7 +116,8 @@ def rolling_metrics(
             needed.add(name)
     base = base.withColumn(_BUCKET, F.floor(F.col(_TS) / F.lit(bucket_us)).cast("bigint"))
 
-    # Own rows keep every column; context copies keep only what the metrics read.
+    # One pass: rows in the last ``W`` of their bucket also go to the next
+    # bucket as context copies, which keep only the columns the metrics read.
     into_bucket = F.col(_TS) - F.col(_BUCKET) * F.lit(bucket_us)
     if direction == "trailing":
         copy = into_bucket >= F.lit(bucket_us - context_us)
@@ -124,14 +125,19 @@ def rolling_metrics(
     else:
         copy = into_bucket < F.lit(context_us)
         shift = -1
-    own = base.withColumn(_CONTEXT, F.lit(False))
-    narrow = [F.col(c) if c in needed or c in (_TS,) else F.lit(None).cast(base.schema[c].dataType).alias(c)
-              for c in base.columns if c != _BUCKET]
-    context = base.where(copy).select(
-        *narrow, (F.col(_BUCKET) + F.lit(shift)).alias(_BUCKET), F.lit(True).alias(_CONTEXT)
+    shifts = F.when(copy, F.array(F.lit(0), F.lit(shift))).otherwise(F.array(F.lit(0)))
+    doubled = base.select("*", F.explode(shifts).alias("__shift"))
+    is_context = F.col("__shift") != 0
+    projected = [
+        F.col(c) if c in needed or c == _TS else F.when(~is_context, F.col(c)).alias(c)
+        for c in base.columns
+        if c != _BUCKET
+    ]
+    rows = doubled.select(
+        *projected, (F.col(_BUCKET) + F.col("__shift")).alias(_BUCKET), is_context.alias(_CONTEXT)
     )
     part = [*keys, _BUCKET]
-    rows = own.unionByName(context).repartition(*[F.col(c) for c in part])
+    rows = rows.repartition(*[F.col(c) for c in part])
 
     if dedupe_by:
         order = Window.partitionBy(*part).orderBy(_TS, *dedupe_by, _CONTEXT)
