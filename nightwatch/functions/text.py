@@ -24,5 +24,6 @@ def firewall_action(line: Column) -> Column:
 
 
 def normalize_threat_type(label: Column) -> Column:
-    """Trimmed, upper-cased label with inner blank runs turned into underscores."""
-    return F.regexp_replace(F.upper(F.trim(label)), r"\s+", "_")
+    """Label with surrounding white space removed, upper-cased, inner blank runs turned into underscores."""
+    trimmed = F.regexp_replace(label, r"^\s+|\s+$", "")
+    return F.regexp_replace(F.upper(trimmed), r"\s+", "_")
