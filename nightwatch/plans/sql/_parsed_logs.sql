@@ -1,37 +1,13 @@
+-- uses: _decoded
 -- Broker records parsed into the ten-field security log, one row per distinct record
 -- whose payload is one JSON object with a source_ip (DuckDB).
 -- Payload bytes are decoded as UTF-8 with each invalid sequence (maximal subpart)
 -- replaced by U+FFFD.
-WITH distinct_records AS (
-    SELECT * FROM log_records
-    QUALIFY row_number() OVER (PARTITION BY topic, "partition", "offset" ORDER BY "timestamp") = 1
-),
-decoded AS (
-    SELECT "partition", "offset", "timestamp" AS kafka_timestamp,
-        CASE
-            WHEN value IS NULL THEN NULL
-            WHEN try(decode(value)) IS NOT NULL THEN decode(value)
-            ELSE decode(unhex(array_to_string(list_transform(
-                regexp_extract_all(hex(value),
-                    '[0-7][0-9A-F]|(?:C[2-9A-F]|D[0-9A-F])[89AB][0-9A-F]'
-                    || '|E0[AB][0-9A-F][89AB][0-9A-F]|(?:E[1-9A-CEF])[89AB][0-9A-F][89AB][0-9A-F]|ED[89][0-9A-F][89AB][0-9A-F]'
-                    || '|F0[9AB][0-9A-F][89AB][0-9A-F][89AB][0-9A-F]|F[1-3][89AB][0-9A-F][89AB][0-9A-F][89AB][0-9A-F]'
-                    || '|F48[0-9A-F][89AB][0-9A-F][89AB][0-9A-F]'
-                    || '|E0[AB][0-9A-F]|(?:E[1-9A-CEF])[89AB][0-9A-F]|ED[89][0-9A-F]'
-                    || '|F0[9AB][0-9A-F](?:[89AB][0-9A-F])?|F[1-3][89AB][0-9A-F](?:[89AB][0-9A-F])?|F48[0-9A-F](?:[89AB][0-9A-F])?'
-                    || '|..'),
-                lambda t: CASE WHEN regexp_full_match(t,
-                    '[0-7][0-9A-F]|(?:C[2-9A-F]|D[0-9A-F])[89AB][0-9A-F]'
-                    || '|E0[AB][0-9A-F][89AB][0-9A-F]|(?:E[1-9A-CEF])[89AB][0-9A-F][89AB][0-9A-F]|ED[89][0-9A-F][89AB][0-9A-F]'
-                    || '|F0[9AB][0-9A-F][89AB][0-9A-F][89AB][0-9A-F]|F[1-3][89AB][0-9A-F][89AB][0-9A-F][89AB][0-9A-F]'
-                    || '|F48[0-9A-F][89AB][0-9A-F][89AB][0-9A-F]') THEN t ELSE 'EFBFBD' END), '')))
-        END AS log_data
-    FROM distinct_records
-),
-objects AS (
+WITH objects AS (
     SELECT "partition", "offset", kafka_timestamp, log_data::JSON AS j
-    FROM decoded
-    WHERE log_data IS NOT NULL AND json_valid(log_data) AND json_type(log_data::JSON) = 'OBJECT'
+    FROM _decoded
+    WHERE CASE WHEN log_data IS NOT NULL AND json_valid(log_data)
+               THEN json_type(log_data::JSON) = 'OBJECT' ELSE false END
 ),
 fields AS (
     SELECT "partition", "offset", kafka_timestamp,
