@@ -13,8 +13,8 @@ fields AS (
     SELECT "partition", "offset", kafka_timestamp,
         CASE json_type(j -> '$.timestamp')
             WHEN 'VARCHAR' THEN try_cast(regexp_replace(j ->> '$.timestamp', '(\.[0-9]{6})[0-9]+', '\1') AS TIMESTAMPTZ)
-            WHEN 'UBIGINT' THEN try(to_timestamp(try_cast(j ->> '$.timestamp' AS BIGINT)))
-            WHEN 'BIGINT' THEN try(to_timestamp(try_cast(j ->> '$.timestamp' AS BIGINT)))
+            WHEN 'UBIGINT' THEN try(make_timestamp(try_cast(j ->> '$.timestamp' AS BIGINT) * 1000000) AT TIME ZONE 'UTC')
+            WHEN 'BIGINT' THEN try(make_timestamp(try_cast(j ->> '$.timestamp' AS BIGINT) * 1000000) AT TIME ZONE 'UTC')
         END AS "timestamp",
         CASE WHEN json_type(j -> '$.source_ip') <> 'NULL' THEN j ->> '$.source_ip' END AS source_ip,
         CASE WHEN json_type(j -> '$.destination_ip') <> 'NULL' THEN j ->> '$.destination_ip' END AS destination_ip,
