@@ -218,8 +218,9 @@ def detect_all_rules(
     rare = source_counts(base).where(F.col("baseline_events") <= RARE_SOURCE_MAX_EVENTS).select(
         "source_ip", F.lit(True).alias("__rare")
     )
-    # Rare sources are few by definition and a hot source never matches, so
-    # adaptive execution can split the hot partition of this outer join.
+    # Rare sources are few by definition, so adaptive execution turns this
+    # join into a broadcast of the rare side at run time; the baseline count
+    # itself reads only the narrow (source, record) columns.
     joined = scored.join(rare, "source_ip", "left")
     is_deny = F.coalesce(deny, F.lit(False))
     hits = [
