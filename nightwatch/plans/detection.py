@@ -22,12 +22,29 @@ KEYED = ["partition", "offset", "source_ip", "timestamp"]
 
 
 def log_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored broker records as they are."""
     return read_table(spark, folder, LOG_TOPIC_TABLE)
 
 
+def records_to_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored broker records, spread over at least as many partitions as the cluster has cores.
+
+    Parsing the JSON payload is the most expensive step per row; a small
+    table stored as few row groups would otherwise parse on a few cores.  The
+    rows are spread by record identity, which is also the distribution that
+    replay removal needs, so it adds no second shuffle there.  A large table
+    already scans as far more partitions than cores, and is left as it is.
+    """
+    records = log_records(spark, folder)
+    cores = spark.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() < cores:
+        records = records.repartition(cores, *RECORD_ID)
+    return records
+
+
 def candidate_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Valid logs before replay removal; rolling stages drop copies in their own shuffle."""
-    return parse.read_valid_logs(log_records(spark, folder), distinct=False)
+    return parse.read_valid_logs(records_to_parse(spark, folder), distinct=False)
 
 
 # -- envelope and parsing ----------------------------------------------------------
@@ -40,29 +57,29 @@ def decode_envelope(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_json_logs(spark: SparkSession, folder: str) -> DataFrame:
-    return parse.parse_json_logs(log_records(spark, folder)).select(*PARSED_COLUMNS)
+    return parse.parse_json_logs(records_to_parse(spark, folder)).select(*PARSED_COLUMNS)
 
 
 def valid_logs(spark: SparkSession, folder: str) -> DataFrame:
-    return parse.read_valid_logs(log_records(spark, folder)).select(*PARSED_COLUMNS)
+    return parse.read_valid_logs(records_to_parse(spark, folder)).select(*PARSED_COLUMNS)
 
 
 def quarantine_bad_records(spark: SparkSession, folder: str) -> DataFrame:
-    return parse.quarantine_bad_records(log_records(spark, folder))
+    return parse.quarantine_bad_records(records_to_parse(spark, folder))
 
 
 def flag_failures(spark: SparkSession, folder: str) -> DataFrame:
-    parsed = parse.parse_json_logs(log_records(spark, folder))
+    parsed = parse.parse_json_logs(records_to_parse(spark, folder))
     return parsed.select("partition", "offset", "action", failed_attempt(F.col("action")).alias("failed_attempts"))
 
 
 def time_features(spark: SparkSession, folder: str, timezone: str = "UTC") -> DataFrame:
-    parsed = parse.parse_json_logs(log_records(spark, folder), timezone=timezone)
+    parsed = parse.parse_json_logs(records_to_parse(spark, folder), timezone=timezone)
     return parsed.select("partition", "offset", "timestamp", "hour_of_day", "day_of_week")
 
 
 def tag_internal_sources(spark: SparkSession, folder: str) -> DataFrame:
-    parsed = parse.parse_json_logs(log_records(spark, folder))
+    parsed = parse.parse_json_logs(records_to_parse(spark, folder))
     return parsed.select("source_ip").distinct().select("source_ip", is_internal_ip(F.col("source_ip")).alias("is_internal_ip"))
 
 
