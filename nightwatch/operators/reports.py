@@ -89,3 +89,51 @@ def threats_by_country(history_with_country: DataFrame) -> DataFrame:
     return history_with_country.groupBy("country", "threat_type").agg(
         F.count(F.lit(1)).alias("threats"), F.count_distinct("source_ip").alias("sources")
     )
+
+
+INCIDENT_GAP_SECONDS = 300
+INCIDENT_BUCKET_SECONDS = 3600
+
+
+def _sessions(rows: DataFrame, keys: list[str], start: str, end: str, gap_us: int, label: str) -> DataFrame:
+    """Number runs of rows (ordered by ``start``) whose start is at most ``gap_us`` after the previous end."""
+    order = Window.partitionBy(*keys).orderBy(F.unix_micros(start), F.unix_micros(end))
+    previous_end = F.max(F.unix_micros(end)).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(previous_end.isNull() | (F.unix_micros(start) - previous_end > gap_us), 1).otherwise(0)
+    marked = rows.withColumn("__opens", opens)
+    running = Window.partitionBy(*keys).orderBy(F.unix_micros(start), F.unix_micros(end)).rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    return marked.withColumn(label, F.sum("__opens").over(running)).drop("__opens")
+
+
+def threat_incidents(threats: DataFrame, gap_seconds: int = INCIDENT_GAP_SECONDS,
+                     bucket_seconds: int = INCIDENT_BUCKET_SECONDS) -> DataFrame:
+    """Threat events of one source and label merged into incidents.
+
+    An event at most ``gap_seconds`` after the previous one of the same
+    source and label continues its incident.  Incidents are first found
+    within hourly buckets - so a source with a great many events is spread
+    over many tasks - and the partial incidents, a handful per bucket, are
+    then joined across bucket edges in a second, small pass.
+    """
+    gap_us = gap_seconds * 1_000_000
+    keys = ["source_ip", "threat_type"]
+    bucketed = threats.select(
+        *keys, "timestamp", "risk_score",
+        F.floor(F.unix_micros("timestamp") / F.lit(bucket_seconds * 1_000_000)).cast("bigint").alias("__bucket"),
+    )
+    within = _sessions(bucketed, keys + ["__bucket"], "timestamp", "timestamp", gap_us, "__part")
+    partial = within.groupBy(*keys, "__bucket", "__part").agg(
+        F.min("timestamp").alias("first_seen"),
+        F.max("timestamp").alias("last_seen"),
+        F.count(F.lit(1)).alias("events"),
+        F.max("risk_score").alias("max_score"),
+    )
+    merged = _sessions(partial, keys, "first_seen", "last_seen", gap_us, "__incident")
+    return merged.groupBy(*keys, "__incident").agg(
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.sum("events").cast("bigint").alias("events"),
+        F.max("max_score").alias("max_score"),
+    ).select(*keys, "first_seen", "last_seen", "events", "max_score")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from nightwatch.operators import geo, history, reports
 from nightwatch.plans import detection
@@ -112,3 +111,7 @@ def detect_geo_anomalies(spark: SparkSession, folder: str, max_share: float = 0.
     located = geo.with_country(detection.valid_logs(spark, folder), geo_ranges(spark, folder))
     found = geo.detect_geo_anomalies(located, max_share=max_share)
     return found.select("partition", "offset", "timestamp", "source_ip", "destination_ip", "country", "share", "threat_type")
+
+
+def threat_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.threat_incidents(detection.threats(spark, folder))

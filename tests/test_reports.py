@@ -100,3 +100,20 @@ def test_alert_outbox(spark):
     first = records.orderBy("alert_id").first()
     assert first.alert_id == "1.1.1.1|BRUTE_FORCE|2026-03-02T10:00:00Z|email|soc@example.com"
     assert alerts.unpublished(records, records).count() == 0
+
+
+def test_incidents_split_on_five_minute_gaps(spark):
+    t = dt.datetime(2026, 3, 2, 10, 0)
+    rows = [
+        (t, "1.1.1.1", "10.0.0.9", False, "BRUTE_FORCE", 80),
+        (t + dt.timedelta(minutes=4, seconds=59), "1.1.1.1", "10.0.0.9", False, "BRUTE_FORCE", 90),
+        (t + dt.timedelta(minutes=9, seconds=59), "1.1.1.1", "10.0.0.9", False, "BRUTE_FORCE", 70),
+        (t + dt.timedelta(minutes=15), "1.1.1.1", "10.0.0.9", False, "BRUTE_FORCE", 60),
+        (t + dt.timedelta(minutes=9, seconds=59), "1.1.1.1", "10.0.0.9", False, "PORT_SCAN", 25),
+    ]
+    # A gap of exactly five minutes continues; 5:01 does not.  Buckets of two minutes force merges across edges.
+    df = spark.createDataFrame(rows, THREATS)
+    for bucket in (3600, 120):
+        got = reports.threat_incidents(df, bucket_seconds=bucket).orderBy("threat_type", "first_seen").collect()
+        assert [(r.threat_type, r.events, r.max_score) for r in got] == [
+            ("BRUTE_FORCE", 3, 90), ("BRUTE_FORCE", 1, 60), ("PORT_SCAN", 1, 25)]
