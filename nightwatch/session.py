@@ -55,16 +55,18 @@ _SHIPPED_KEY = "nightwatch.package.shipped"
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per session).
 
-    Operators that run Python on executors (``applyInPandas``,
-    ``mapInPandas``, stateful stream functions) call this first.  The
-    package is zipped into the shared folder and added with ``addPyFile``.
+    Operators that run Python on executors (``applyInPandas``, Pandas UDFs,
+    stateful stream functions) call this first.  The package is zipped on the
+    driver and added with ``addPyFile``, which serves the archive to every
+    executor; no executor reads the driver's disk.  Deployments that install
+    the package on executors can set ``nightwatch.package.shipped=true``.
     """
     if spark.conf.get(_SHIPPED_KEY, "false") == "true":
         return
     import zipfile
 
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    archive = work_path(spark, "nightwatch-package") + ".zip"
+    archive = os.path.join(tempfile.mkdtemp(prefix="nightwatch-package-"), "nightwatch.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _, files in os.walk(package_dir):
             for name in files:
