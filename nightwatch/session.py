@@ -75,3 +75,14 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     spark.sparkContext.addPyFile(archive)
     spark.conf.set(_SHIPPED_KEY, "true")
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and continue from there.
+
+    Used where several passes read the same intermediate result (model fits,
+    percentiles); the lineage is cut, so a lost executor re-reads the
+    checkpoint instead of recomputing from the raw input.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
