@@ -7,12 +7,14 @@ inclusive, so rows at equal times count each other.
 Plan shape
 ----------
 All metrics of one call share a single shuffle on ``(keys, time bucket)``.
-A bucket is ``bucket_seconds`` long (at least the longest range), and the rows
-of the last ``W`` seconds of each bucket are copied into the next bucket as
-context, carrying only the columns the metrics read.  A hot key - a flood
-source with a large share of all traffic - is thereby split over as many tasks
-as it has buckets, instead of landing in one task, and context costs at most
-``W / bucket_seconds`` extra narrow rows.
+A bucket is ``bucket_seconds`` long, and every row is also copied, as
+context carrying only the columns the metrics read, into each later bucket
+whose rows can reach back to it (the next bucket when buckets are at least
+``W`` long, several when they are shorter).  A hot key - a flood source with a
+large share of all traffic - is thereby split over as many tasks as it has
+buckets, instead of landing in one task; context costs about
+``W / bucket_seconds`` extra narrow rows per row.  Shorter buckets cut a
+dominant source into smaller tasks at the price of more copies.
 
 Inside a bucket every count is the difference of two running totals over
 ``RANGE`` frames that start at the partition's beginning:
@@ -94,8 +96,8 @@ def rolling_metrics(
         raise ValueError("direction must be 'trailing' or 'leading'")
     longest = max(m.seconds for m in metrics)
     bucket = bucket_seconds or default_bucket_seconds(longest)
-    if bucket < longest:
-        raise ValueError("bucket_seconds must be at least the longest range")
+    if bucket <= 0:
+        raise ValueError("bucket_seconds must be positive")
     bucket_us = bucket * MICROS_PER_SECOND
     context_us = longest * MICROS_PER_SECOND
 
@@ -116,16 +118,19 @@ def rolling_metrics(
             needed.add(name)
     base = base.withColumn(_BUCKET, F.floor(F.col(_TS) / F.lit(bucket_us)).cast("bigint"))
 
-    # One pass: rows in the last ``W`` of their bucket also go to the next
-    # bucket as context copies, which keep only the columns the metrics read.
+    # One pass: each row also goes, as context, to every later (trailing) or
+    # earlier (leading) bucket whose rows can reach it within ``W``.
     into_bucket = F.col(_TS) - F.col(_BUCKET) * F.lit(bucket_us)
-    if direction == "trailing":
-        copy = into_bucket >= F.lit(bucket_us - context_us)
-        shift = 1
-    else:
-        copy = into_bucket < F.lit(context_us)
-        shift = -1
-    shifts = F.when(copy, F.array(F.lit(0), F.lit(shift))).otherwise(F.array(F.lit(0)))
+    reach = -(-context_us // bucket_us)
+    options = [F.lit(0)]
+    for j in range(1, reach + 1):
+        if direction == "trailing":
+            needed_by = into_bucket >= F.lit(j * bucket_us - context_us)
+            options.append(F.when(needed_by, F.lit(j)))
+        else:
+            needed_by = into_bucket < F.lit(context_us - (j - 1) * bucket_us)
+            options.append(F.when(needed_by, F.lit(-j)))
+    shifts = F.array_compact(F.array(*options))
     doubled = base.select("*", F.explode(shifts).alias("__shift"))
     is_context = F.col("__shift") != 0
     projected = [

@@ -143,14 +143,20 @@ def score_events(spark: SparkSession, folder: str) -> DataFrame:
     return act.select("partition", "offset", "failed_count", "request_count", "is_internal_ip", score.alias("risk_score"))
 
 
-def threats(spark: SparkSession, folder: str, direction: str = "trailing") -> DataFrame:
-    """Classified threats with every parsed column (the flagship result)."""
-    found = detect.detect_threats(candidate_logs(spark, folder), direction=direction, dedupe_by=RECORD_ID)
+def threats(spark: SparkSession, folder: str, direction: str = "trailing", bucket_seconds: int | None = None) -> DataFrame:
+    """Classified threats with every parsed column (the flagship result).
+
+    ``bucket_seconds`` sets the time slice per task of the rolling stage;
+    lower it when one source dominates the traffic.
+    """
+    found = detect.detect_threats(
+        candidate_logs(spark, folder), direction=direction, dedupe_by=RECORD_ID, bucket_seconds=bucket_seconds
+    )
     return found.select(*THREAT_COLUMNS)
 
 
-def detect_threats(spark: SparkSession, folder: str) -> DataFrame:
-    return threats(spark, folder)
+def detect_threats(spark: SparkSession, folder: str, bucket_seconds: int | None = None) -> DataFrame:
+    return threats(spark, folder, bucket_seconds=bucket_seconds)
 
 
 def detect_threats_leading(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,18 +170,27 @@ def _rule_columns(metric: str) -> list[str]:
     return PARSED_COLUMNS + [metric, "threat_type"]
 
 
-def detect_brute_force(spark: SparkSession, folder: str, threshold: int = detect.BRUTE_FORCE_THRESHOLD) -> DataFrame:
-    out = detect.detect_brute_force(candidate_logs(spark, folder), threshold=threshold, dedupe_by=RECORD_ID)
+def detect_brute_force(spark: SparkSession, folder: str, threshold: int = detect.BRUTE_FORCE_THRESHOLD,
+        bucket_seconds: int | None = None) -> DataFrame:
+    out = detect.detect_brute_force(
+        candidate_logs(spark, folder), threshold=threshold, dedupe_by=RECORD_ID, bucket_seconds=bucket_seconds
+    )
     return out.select(*_rule_columns("failures_5min"))
 
 
-def detect_login_bursts(spark: SparkSession, folder: str, threshold: int = detect.LOGIN_BURST_THRESHOLD) -> DataFrame:
-    out = detect.detect_login_bursts(candidate_logs(spark, folder), threshold=threshold, dedupe_by=RECORD_ID)
+def detect_login_bursts(spark: SparkSession, folder: str, threshold: int = detect.LOGIN_BURST_THRESHOLD,
+        bucket_seconds: int | None = None) -> DataFrame:
+    out = detect.detect_login_bursts(
+        candidate_logs(spark, folder), threshold=threshold, dedupe_by=RECORD_ID, bucket_seconds=bucket_seconds
+    )
     return out.select(*_rule_columns("failures_5min"))
 
 
-def detect_port_scan(spark: SparkSession, folder: str, threshold: int = detect.PORT_SCAN_THRESHOLD) -> DataFrame:
-    out = detect.detect_port_scan(candidate_logs(spark, folder), threshold=threshold, dedupe_by=RECORD_ID)
+def detect_port_scan(spark: SparkSession, folder: str, threshold: int = detect.PORT_SCAN_THRESHOLD,
+        bucket_seconds: int | None = None) -> DataFrame:
+    out = detect.detect_port_scan(
+        candidate_logs(spark, folder), threshold=threshold, dedupe_by=RECORD_ID, bucket_seconds=bucket_seconds
+    )
     return out.select(*_rule_columns("unique_ports"))
 
 
@@ -184,8 +199,11 @@ def detect_wide_scan(spark: SparkSession, folder: str) -> DataFrame:
     return out.select(*_rule_columns("unique_ports"))
 
 
-def detect_flood(spark: SparkSession, folder: str, threshold: int = detect.FLOOD_THRESHOLD) -> DataFrame:
-    out = detect.detect_flood(candidate_logs(spark, folder), threshold=threshold, dedupe_by=RECORD_ID)
+def detect_flood(spark: SparkSession, folder: str, threshold: int = detect.FLOOD_THRESHOLD,
+        bucket_seconds: int | None = None) -> DataFrame:
+    out = detect.detect_flood(
+        candidate_logs(spark, folder), threshold=threshold, dedupe_by=RECORD_ID, bucket_seconds=bucket_seconds
+    )
     return out.select(*_rule_columns("requests_per_min"))
 
 
@@ -195,8 +213,8 @@ def detect_rare_night_access(spark: SparkSession, folder: str, max_events: int =
     return out.select(*_rule_columns("baseline_events"))
 
 
-def detect_all_rules(spark: SparkSession, folder: str) -> DataFrame:
-    out = detect.detect_all_rules(candidate_logs(spark, folder), dedupe_by=RECORD_ID)
+def detect_all_rules(spark: SparkSession, folder: str, bucket_seconds: int | None = None) -> DataFrame:
+    out = detect.detect_all_rules(candidate_logs(spark, folder), dedupe_by=RECORD_ID, bucket_seconds=bucket_seconds)
     return out.select("partition", "offset", "source_ip", "timestamp", "rules", "threat_type", "risk_score")
 
 

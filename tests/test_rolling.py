@@ -60,8 +60,8 @@ events = st.lists(
 )
 
 
-@settings(max_examples=25, deadline=None)
-@given(events, st.sampled_from(["trailing", "leading"]), st.sampled_from([60, 240, 7200]))
+@settings(max_examples=40, deadline=None)
+@given(events, st.sampled_from(["trailing", "leading"]), st.sampled_from([7, 25, 60, 240, 7200]))
 def test_matches_brute_force(spark, evs, direction, bucket):
     rows = [log_row(i, s + frac, source=src, port=port) for i, (s, src, port, frac) in enumerate(evs)]
     random.Random(len(rows)).shuffle(rows)
