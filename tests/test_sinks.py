@@ -50,3 +50,12 @@ def test_index_documents_have_stable_ids(spark, scratch):
     assert back.count() == docs.count()
     assert sorted(back.select("doc_id", "index", "source").collect()) == sorted(docs.collect())
     assert back.where(F.col("doc_id") == "0-59").count() == 1
+
+
+def test_materialize_and_shared_folder(spark):
+    from nightwatch.session import materialize, shared_dir, work_path
+
+    folder = shared_dir(spark)
+    assert folder and work_path(spark, "x").startswith(folder) and work_path(spark, "x") != work_path(spark, "x")
+    df = materialize(spark.range(10).withColumnRenamed("id", "n"))
+    assert df.count() == 10 and "LogicalRDD" in df._jdf.queryExecution().optimizedPlan().toString()
