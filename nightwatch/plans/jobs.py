@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightwatch.functions.time import utc_iso_micros
+from nightwatch.functions.time import utc_date, utc_iso_micros
 from nightwatch.operators import alerts, parse
 from nightwatch.operators.history import STORE_COLUMNS
 from nightwatch.plans import detection, reports
@@ -161,3 +161,24 @@ def write_search_index(spark: SparkSession, folder: str, target: str | None = No
     out = target or work_path(spark, "search-index")
     search_index.write_search_index(docs, out)
     return search_index.read_bulk_documents(spark, out)
+
+
+def land_valid_logs(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Parse, validate and de-duplicate the stored topic once into a date-partitioned Parquet table.
+
+    Parsing the JSON payload is the dominant cost per row; detectors and
+    reports can then run on the landed table (every operator takes a parsed
+    DataFrame) instead of parsing the raw topic again.  A rerun replaces the
+    dates it processed.
+    """
+    target = output or work_path(spark, "valid-logs")
+    valid = detection.valid_logs(spark, folder).withColumn(
+        threat_store.DATE_COLUMN, utc_date(F.col("timestamp"))
+    )
+    (
+        valid.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(threat_store.DATE_COLUMN)
+        .parquet(target)
+    )
+    return spark.read.parquet(target)
