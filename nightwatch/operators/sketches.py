@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from nightwatch.functions.time import utc_date, utc_floor
 
 DISTINCT_RELATIVE_ERROR = 0.01
+TOP_K_GROUPS = 64
 
 
 def top_sources_per_day(logs: DataFrame, k: int = 10) -> DataFrame:
@@ -22,8 +23,14 @@ def top_sources_per_day(logs: DataFrame, k: int = 10) -> DataFrame:
     counts = logs.groupBy(utc_date(F.col("timestamp")).alias("day"), "source_ip").agg(
         F.count(F.lit(1)).alias("est_events")
     )
-    order = Window.partitionBy("day").orderBy(F.col("est_events").desc(), F.col("source_ip").asc())
-    ranked = counts.withColumn("rank", F.row_number().over(order).cast("int"))
+    ranking = [F.col("est_events").desc(), F.col("source_ip").asc()]
+    # Top k within hash groups of each day first, so no single task ranks a
+    # whole day's sources; the day's top k is among the groups' top k.
+    groups = counts.withColumn("__group", F.pmod(F.xxhash64("source_ip"), F.lit(TOP_K_GROUPS)))
+    local = groups.withColumn(
+        "__local", F.row_number().over(Window.partitionBy("day", "__group").orderBy(*ranking))
+    ).where(F.col("__local") <= k)
+    ranked = local.withColumn("rank", F.row_number().over(Window.partitionBy("day").orderBy(*ranking)).cast("int"))
     return ranked.where(F.col("rank") <= k).select("day", "rank", "source_ip", "est_events")
 
 
