@@ -179,27 +179,42 @@ def read_jdbc_time_range(spark: SparkSession, url: str, table: str, column: str,
     """Rows with ``start <= column < end`` read in ``slices`` parallel time slices.
 
     Each slice is its own ``WHERE`` clause, so the store applies the range and
-    every task reads a disjoint part.  Missing bounds are taken from the store.
+    every task reads a disjoint part.  ``start`` and ``end`` are UTC instants;
+    missing bounds mean the whole table, in which case the first and last
+    slices are open-ended, so no row is missed whatever zone the store uses.
     """
     props = dict(properties or {})
     col = _quote(column)
+    whole = start is None and end is None
     if start is None or end is None:
         bounds = spark.read.jdbc(
             url, f"(SELECT MIN({col}) AS lo, MAX({col}) AS hi FROM {table}) b", properties=props
         ).first()
         if bounds is None or bounds[0] is None:
             return spark.read.jdbc(url, table, properties=props).limit(0)
-        start = start or bounds[0]
-        end = end or bounds[1] + dt.timedelta(microseconds=1)
-    start, end = _as_datetime(start), _as_datetime(end)
-    step = (end - start) / slices
-    edges = [start + step * i for i in range(slices)] + [end]
-    predicates = [
-        f"{col} >= {_ts_literal(edges[i])} AND {col} < {_ts_literal(edges[i + 1])}" for i in range(slices)
-    ]
+        lo, hi = bounds[0], bounds[1] + dt.timedelta(microseconds=1)
+    if start is not None:
+        lo = _store_wall_time(spark, start)
+    if end is not None:
+        hi = _store_wall_time(spark, end)
+    step = (hi - lo) / slices
+    edges = [lo + step * i for i in range(slices)] + [hi]
+    predicates = []
+    for i in range(slices):
+        lower = None if (i == 0 and (whole or start is None)) else f"{col} >= {_ts_literal(edges[i])}"
+        upper = None if (i == slices - 1 and (whole or end is None)) else f"{col} < {_ts_literal(edges[i + 1])}"
+        predicates.append(" AND ".join(p for p in (lower, upper) if p) or "1 = 1")
     return spark.read.jdbc(url, table, predicates=predicates, properties=props)
 
 
+def _store_wall_time(spark: SparkSession, value) -> dt.datetime:
+    """A UTC instant as wall-clock time in the JVM's default zone, which JDBC uses for timestamp literals."""
+    from zoneinfo import ZoneInfo
+
+    zone = ZoneInfo(spark.sparkContext._jvm.java.util.TimeZone.getDefault().getID())
+    return _as_datetime(value).replace(tzinfo=dt.timezone.utc).astimezone(zone).replace(tzinfo=None)
+
+
 def _as_datetime(value) -> dt.datetime:
     if isinstance(value, dt.datetime):
         return value.replace(tzinfo=None) if value.tzinfo is None else value.astimezone(dt.timezone.utc).replace(tzinfo=None)

@@ -40,6 +40,11 @@ def test_jdbc_upsert_survives_replay(spark):
     assert threats.exceptAll(back).count() == 0
     window = threat_store.read_jdbc_time_range(spark, url, "threats", "timestamp", slices=3, properties=DERBY)
     assert window.count() == threats.count() + 1 and window.rdd.getNumPartitions() == 3
+    # Explicit UTC bounds: [12:00:10, 12:00:20) holds ten of the noon burst.
+    part = threat_store.read_jdbc_time_range(
+        spark, url, "threats", "timestamp", "2026-03-02T12:00:10Z", "2026-03-02T12:00:20Z", slices=2, properties=DERBY
+    )
+    assert part.count() == 10
 
 
 def test_index_documents_have_stable_ids(spark, scratch):
