@@ -48,23 +48,25 @@ def utc_floor(ts: Column, seconds: int) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(step)))
 
 
+def _utc_clock(ts: Column) -> Column:
+    """``yyyy-MM-ddTHH:mm:ss`` of ``ts`` in UTC, from epoch arithmetic (exact in any session zone)."""
+    micros = F.unix_micros(ts)
+    seconds_of_day = floor_div(F.pmod(micros, F.lit(MICROS_PER_DAY)), MICROS_PER_SECOND)
+    clock = F.format_string(
+        "%02d:%02d:%02d",
+        (seconds_of_day / 3600).cast("int"),
+        (F.pmod(seconds_of_day, F.lit(3600)) / 60).cast("int"),
+        F.pmod(seconds_of_day, F.lit(60)).cast("int"),
+    )
+    return F.concat(F.date_format(utc_date(ts), "yyyy-MM-dd"), F.lit("T"), clock)
+
+
 def utc_iso_seconds(ts: Column) -> Column:
     """``yyyy-MM-ddTHH:mm:ssZ`` text of ``ts`` in UTC, fraction cut."""
-    return F.when(
-        ts.isNotNull(),
-        F.concat(
-            F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss"),
-            F.lit("Z"),
-        ),
-    )
+    return F.when(ts.isNotNull(), F.concat(_utc_clock(ts), F.lit("Z")))
 
 
 def utc_iso_micros(ts: Column) -> Column:
     """``yyyy-MM-ddTHH:mm:ss.SSSSSSZ`` text of ``ts`` in UTC."""
-    return F.when(
-        ts.isNotNull(),
-        F.concat(
-            F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"),
-            F.lit("Z"),
-        ),
-    )
+    fraction = F.format_string("%06d", F.pmod(F.unix_micros(ts), F.lit(MICROS_PER_SECOND)))
+    return F.when(ts.isNotNull(), F.concat(_utc_clock(ts), F.lit("."), fraction, F.lit("Z")))

@@ -15,6 +15,7 @@ from nightwatch.functions import (
     threat_label,
     utc_iso_seconds,
 )
+from nightwatch.functions.time import utc_iso_micros
 
 INTERNAL = [
     ("10.0.0.1", True), ("172.16.0.1", True), ("172.31.255.255", True), ("192.168.0.1", True),
@@ -110,6 +111,16 @@ def test_severity_and_labels(spark):
         "PORT_SCAN", "BRUTE_FORCE", "OFF_HOURS_ACCESS", "DDOS_ATTEMPT"]
 
 
+def test_utc_text_is_exact_across_daylight_saving_changes(spark):
+    df = spark.sql("select timestamp'2026-03-08 02:26:15.000042' as ts")  # UTC session
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        row = df.select(utc_iso_seconds(F.col("ts")).alias("s"), utc_iso_micros(F.col("ts")).alias("m")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert (row.s, row.m) == ("2026-03-08T02:26:15Z", "2026-03-08T02:26:15.000042Z")
+
+
 def test_time_features_do_not_depend_on_session_zone(spark):
     df = spark.sql("select timestamp'2026-03-08 23:30:00' as ts")  # a Sunday, UTC session
     spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
