@@ -61,7 +61,7 @@ def near_links(left: np.ndarray, right: np.ndarray, radius: int) -> tuple[np.nda
     Every pair is compared; a densely linked group is returned as links to
     its smallest member instead of all its pairs.
     """
-    rows, columns = np.nonzero(np.bitwise_count(left[:, None] ^ right[None, :]) <= radius)
+    rows, columns = np.nonzero(np.bitwise_count((left[:, None] ^ right[None, :]).view(np.uint64)) <= radius)
     u, v = left[rows], right[columns]
     u, v = u[u != v], v[u != v]
     if len(u) <= len(left) + len(right):
