@@ -15,7 +15,8 @@ from nightwatch.functions.time import utc_floor, utc_iso_seconds
 
 DEFAULT_MIN_SCORE = 70
 BUCKET_SECONDS = 300
-CHANNEL_BROADCAST_LIMIT = 100_000
+CHANNEL_BROADCAST_LIMIT = 10_000
+MAX_SCORE = 100
 
 OUTBOX_COLUMNS = [
     "source_ip", "threat_type", "bucket_start", "channel", "target", "events", "max_score", "first_seen",
@@ -50,12 +51,15 @@ def bucket_threats(threats: DataFrame, bucket_seconds: int = BUCKET_SECONDS) ->
 
 def build_alerts(threats: DataFrame, channels: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """The alert outbox for ``threats`` and the channel table."""
-    targets = enabled_channels(channels)
-    if targets.count() <= CHANNEL_BROADCAST_LIMIT:
-        targets = F.broadcast(targets)
-    buckets = bucket_threats(threats, bucket_seconds)
-    matched = buckets.join(targets, F.col("risk_score") >= F.col("min_score"), "inner")
-    return outbox(matched)
+    return outbox(bucket_threats(threats, bucket_seconds).join(channels_by_score(channels), "risk_score"))
+
+
+def channels_by_score(channels: DataFrame) -> DataFrame:
+    """Enabled channels once for each risk score (0 to 100) they accept, so that threats join on equal scores."""
+    accepted = enabled_channels(channels).where(F.col("min_score") <= MAX_SCORE)
+    scores = F.sequence(F.greatest(F.col("min_score"), F.lit(0)), F.lit(MAX_SCORE))
+    targets = accepted.withColumn("risk_score", F.explode(scores))
+    return F.broadcast(targets) if accepted.count() <= CHANNEL_BROADCAST_LIMIT else targets
 
 
 def outbox(matched: DataFrame) -> DataFrame:

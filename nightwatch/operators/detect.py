@@ -218,10 +218,6 @@ def detect_all_rules(
     rare = source_counts(base).where(F.col("baseline_events") <= RARE_SOURCE_MAX_EVENTS).select(
         "source_ip", F.lit(True).alias("__rare")
     )
-    # Rare sources are few by definition, so adaptive execution turns this
-    # join into a broadcast of the rare side at run time; the baseline count
-    # itself reads only the narrow (source, record) columns.
-    joined = scored.join(rare, "source_ip", "left")
     is_deny = F.coalesce(deny, F.lit(False))
     hits = [
         F.when(F.col("threat_type").isNotNull(), F.lit("classifier")),
@@ -230,9 +226,12 @@ def detect_all_rules(
         F.when(F.col("requests_per_min") > FLOOD_THRESHOLD, F.lit("flood")),
         F.when(is_deny & (F.col("failed_count") > LOGIN_BURST_THRESHOLD), F.lit("login_bursts")),
         F.when(F.col("unique_ports") > WIDE_SCAN_THRESHOLD, F.lit("wide_scan")),
-        F.when(F.coalesce(F.col("__rare"), F.lit(False)) & _night(), F.lit("rare_night")),
     ]
-    rules = F.array_sort(F.array_compact(F.array(*hits)))
-    flagged = joined.withColumn("rules", rules).where(F.size("rules") > 0)
+    # Only rows that another rule flagged, or that fall in the night, can be
+    # in the result; the rest need not meet the rare sources.
+    flagged = scored.withColumn("rules", F.array_compact(F.array(*hits))).where((F.size("rules") > 0) | _night())
+    rare_night = F.when(F.col("__rare") & _night(), F.array(F.lit("rare_night"))).otherwise(F.array().cast("array<string>"))
+    joined = flagged.join(rare, "source_ip", "left")
+    flagged = joined.withColumn("rules", F.array_sort(F.concat("rules", rare_night))).where(F.size("rules") > 0)
     is_classified = F.col("threat_type").isNotNull()
     return flagged.withColumn("risk_score", F.when(is_classified, F.col("risk_score"))).drop("__rare")

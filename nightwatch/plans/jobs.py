@@ -17,7 +17,7 @@ from nightwatch.plans import detection, reports
 from nightwatch.schemas import LOG_FIELDS, THREAT_COLUMNS
 from nightwatch.session import work_path
 from nightwatch.sources import broker, search_index, threat_store
-from nightwatch.sources.tables import read_table
+from nightwatch.sources.tables import read_if_written, read_table
 
 
 def batch_threat_detection(spark: SparkSession, folder: str, output: str | None = None,
@@ -59,7 +59,7 @@ def publish_alerts(spark: SparkSession, folder: str, topic_folder: str | None =
     channels = read_table(spark, folder, "alert_channels")
     records = alerts.alert_records(alerts.build_alerts(detection.threats(spark, folder), channels))
     target = topic_folder or work_path(spark, "alerts-topic")
-    published = _published(spark, target)
+    published = read_if_written(spark, target)
     fresh = alerts.unpublished(records, published)
     if bootstrap_servers:
         broker.write_records(fresh, broker.ALERT_TOPIC, bootstrap_servers=bootstrap_servers)
@@ -68,13 +68,6 @@ def publish_alerts(spark: SparkSession, folder: str, topic_folder: str | None =
     return spark.read.parquet(target).select("alert_id", "key", "value")
 
 
-def _published(spark: SparkSession, target: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(target)
-    except Exception:
-        return None
-
-
 def security_log_records(valid: DataFrame) -> DataFrame:
     """Valid logs in the producer's wire format: key = source address, value = JSON of the ten fields.
 

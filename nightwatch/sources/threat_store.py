@@ -37,6 +37,7 @@ def write_threat_files(threats: DataFrame, path: str, fmt: str = "parquet") -> N
     """Write ``threats`` under ``path`` partitioned by event date, replacing only the dates present."""
     (
         with_event_date(threats)
+        .hint("rebalance", DATE_COLUMN)  # a few full files for each date, not one from every task
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(DATE_COLUMN)
@@ -137,12 +138,14 @@ def _table_exists(spark: SparkSession, url: str, table: str, properties: dict) -
         conn.close()
 
 
-def upsert_jdbc(df: DataFrame, url: str, table: str, keys: list[str], properties: dict | None = None,
-                long_text: tuple[str, ...] = ()) -> None:
-    """Insert or replace ``df``'s rows in ``table`` by ``keys``; creates the table when missing."""
+def upsert_jdbc(df: DataFrame, url: str, table: str, keys: list[str], properties: dict | None = None) -> None:
+    """Insert or replace ``df``'s rows in ``table`` by ``keys``; creates the table when missing.
+
+    Text of any length is stored whole, except in key columns, which hold 1,024 characters.
+    """
     props = dict(properties or {})
     spark = df.sparkSession
-    long_cols = set(long_text)
+    long_cols = set(df.columns) - set(keys)
     if not _table_exists(spark, url, table, props):
         key_list = ", ".join(_quote(k) for k in keys)
         _execute(

@@ -16,9 +16,12 @@ from nightwatch.functions.rules import severity_band
 from nightwatch.operators import alerts, parse
 from nightwatch.operators.history import event_fields
 from nightwatch.sources import search_index, threat_store
+from nightwatch.sources.tables import read_if_written
 from nightwatch.streaming.detection import DEFAULT_LATENESS, detect_threats_stream, rule_detectors_stream
 
 TEN_SECONDS = {"processingTime": "10 seconds"}
+#: The console shows every row of a micro-batch; ``max_per_trigger`` of the source bounds its size.
+ALL_ROWS = 2**31 - 1 - 1024
 
 
 def _trigger(writer, trigger: dict | None):
@@ -80,12 +83,12 @@ def start_console_threats(records: DataFrame, checkpoint: str, lateness: str = D
     threats = detect_threats_stream(records, lateness)
     trig = trigger or TEN_SECONDS
     if copy_to is None:
-        writer = threats.writeStream.format("console").option("truncate", "false").option("numRows", 1_000_000)
+        writer = threats.writeStream.format("console").option("truncate", "false").option("numRows", ALL_ROWS)
         return writer.outputMode("append").option("checkpointLocation", checkpoint).trigger(**trig).start()
 
     def show_and_copy(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        batch.show(n=1_000_000, truncate=False)
+        batch.show(n=ALL_ROWS, truncate=False)
         batch.write.mode("overwrite").parquet(f"{copy_to}/batch={batch_id}")
         batch.unpersist()
 
@@ -135,8 +138,7 @@ def alert_outbox_stream(spark: SparkSession, store: str, channels: DataFrame, la
     """
     schema = spark.read.parquet(store).schema
     threats = spark.readStream.schema(schema).parquet(store).withWatermark("timestamp", lateness)
-    targets = F.broadcast(alerts.enabled_channels(channels))
-    matched = threats.join(targets, F.col("risk_score") >= F.col("min_score"), "inner")
+    matched = threats.join(alerts.channels_by_score(channels), "risk_score")
     grouped = matched.groupBy(
         "source_ip", "threat_type", F.window("timestamp", f"{bucket_seconds} seconds").alias("bucket"), "channel",
         "target",
@@ -158,10 +160,7 @@ def publish_batch(batch: DataFrame, outbox_folder: str, topic_folder: str) -> No
     spark = batch.sparkSession
     batch.write.mode("append").parquet(outbox_folder)
     records = alerts.alert_records(batch)
-    try:
-        published = spark.read.parquet(topic_folder)
-    except Exception:
-        published = None
+    published = read_if_written(spark, topic_folder)
     alerts.unpublished(records, published).write.mode("append").parquet(topic_folder)
 
 
@@ -179,18 +178,16 @@ def start_alert_dispatch(spark: SparkSession, store: str, channels: DataFrame, o
 def flush_alerts(spark: SparkSession, store: str, channels: DataFrame, outbox_folder: str, topic_folder: str) -> None:
     """On a drained, finished stream, publish the buckets the watermark never closed."""
     every = alerts.build_alerts(spark.read.parquet(store), channels)
-    try:
-        done = spark.read.parquet(outbox_folder).select("source_ip", "threat_type", "bucket_start", "channel", "target")
-        open_rows = every.join(done, ["source_ip", "threat_type", "bucket_start", "channel", "target"], "left_anti")
-    except Exception:
-        open_rows = every
+    done = read_if_written(spark, outbox_folder)
+    keys = ["source_ip", "threat_type", "bucket_start", "channel", "target"]
+    open_rows = every if done is None else every.join(done.select(keys), keys, "left_anti")
     publish_batch(open_rows, outbox_folder, topic_folder)
 
 
 def sync_batch(batch: DataFrame, url: str, table: str, index_folder: str, properties: dict | None = None) -> None:
     """Upsert one micro-batch into the relational table and index it with deterministic ids."""
     batch.persist()
-    threat_store.upsert_jdbc(batch, url, table, ["partition", "offset"], properties, long_text=("message",))
+    threat_store.upsert_jdbc(batch, url, table, ["partition", "offset"], properties)
     search_index.write_search_index(search_index.threat_documents(batch), index_folder)
     batch.unpersist()
 

@@ -1,5 +1,6 @@
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from nightwatch.operators import detect
@@ -32,9 +33,9 @@ def test_jdbc_upsert_survives_replay(spark):
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
     threats = _threats(spark)
     other = threats.limit(1).withColumn("offset", F.lit(99999).cast("bigint"))
-    threat_store.upsert_jdbc(other, url, "threats", ["partition", "offset"], DERBY, long_text=("message",))
+    threat_store.upsert_jdbc(other, url, "threats", ["partition", "offset"], DERBY)
     for _ in range(2):
-        threat_store.upsert_jdbc(threats, url, "threats", ["partition", "offset"], DERBY, long_text=("message",))
+        threat_store.upsert_jdbc(threats, url, "threats", ["partition", "offset"], DERBY)
     back = spark.read.jdbc(url, "threats", properties=DERBY).select(*THREAT_COLUMNS)
     assert back.count() == threats.count() + 1
     assert threats.exceptAll(back).count() == 0
@@ -64,3 +65,9 @@ def test_materialize_and_shared_folder(spark):
     assert folder and work_path(spark, "x").startswith(folder) and work_path(spark, "x") != work_path(spark, "x")
     df = materialize(spark.range(10).withColumnRenamed("id", "n"))
     assert df.count() == 10 and "LogicalRDD" in df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_index_options_need_the_connector(spark, scratch):
+    docs = spark.createDataFrame([("0-1", "threats", "{}")], "doc_id string, index string, source string")
+    with pytest.raises(RuntimeError):
+        search_index.write_search_index(docs, f"{scratch}/threats", {"es.nodes": "search.invalid"})

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from nightwatch.operators import detect, parse
 from nightwatch.schemas import RECORD_ID, THREAT_COLUMNS
-from nightwatch.sources.broker import read_log_stream
+from nightwatch.sources.broker import distinct_record_stream, read_log_stream
 from nightwatch.streaming import jobs as stream_jobs
 from tests.helpers import payload, record, records
 
@@ -84,3 +84,15 @@ def test_log_files_read_each_file_once(spark, scratch):
             spark.createDataFrame([("second",)], "v string").coalesce(1).write.text(folder + "/p2")
     got = sorted(r.log_data for r in spark.read.parquet(sink).collect())
     assert got == ["", "second", "x\ty", "{\"a\":1}"]
+
+
+def test_lagging_partition_keeps_every_record_and_copies_count_once(spark, scratch):
+    ahead = [record(i, payload(i), broker_seconds=36_000 + i, partition=0) for i in range(10)]
+    behind = [record(i, payload(i), broker_seconds=i, partition=1) for i in range(10)]
+    for part in (ahead, behind, behind[:3]):
+        records(spark, part).coalesce(1).write.mode("append").parquet(f"{scratch}/topic")
+    stream = distinct_record_stream(read_log_stream(spark, folder=f"{scratch}/topic", max_per_trigger=1))
+    query = stream.writeStream.format("parquet").option("checkpointLocation", f"{scratch}/cp").trigger(
+        availableNow=True).start(f"{scratch}/out")
+    query.awaitTermination()
+    assert spark.read.parquet(f"{scratch}/out").count() == 20
