@@ -24,7 +24,7 @@ MAX_JOBS = 25
 TOPIC_PATTERNS = (
     ("tables", "\\|[^|\\n]+\\|[^|\\n]+\\|"),
     ("licensed", "(?i)licen[sc]e"),
-    ("contacts", "[\\w.+-]+@[\\w-]+\\.\\w|\\d{3}[-. ]\\d{3,4}"),
+    ("contacts", "[\\w.+-]@[\\w-]+\\.\\w|\\d{3}[-. ]\\d{3,4}"),
 )
 
 
