@@ -5,17 +5,26 @@ The classifier and score read two trailing five-minute counts per source:
 (all rows).  Every comparison is strict.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Label thresholds of the classifier, first match wins.
-BRUTE_FORCE_FAILURES = 50
-FLOOD_REQUESTS = 1000
-REMOTE_ACCESS_FAILURES = 10
+
+@dataclass(frozen=True)
+class LabelLimits:
+    """Five-minute counts per source above which the classifier gives a label."""
+
+    brute_force_failures: int = 50
+    flood_requests: int = 1000
+    remote_access_failures: int = 10
+    busy_requests: int = 100
+
+
+DEFAULT_LIMITS = LabelLimits()
 REMOTE_ACCESS_PORTS = (22, 23, 3389)  # SSH, Telnet, RDP
 OFF_HOURS_BEFORE = 6  # hours 0-5
 OFF_HOURS_AFTER = 22  # hour 23
-BUSY_REQUESTS = 100
 
 # Severity bands by risk score, inclusive bounds.
 SEVERITY_BANDS = (("LOW", 0, 39), ("MEDIUM", 40, 69), ("HIGH", 70, 89), ("CRITICAL", 90, 100))
@@ -32,6 +41,7 @@ def threat_label(
     destination_port: Column,
     hour: Column,
     is_internal: Column,
+    limits: LabelLimits = DEFAULT_LIMITS,
 ) -> Column:
     """First matching label, or null.
 
@@ -39,15 +49,15 @@ def threat_label(
     off-hours rule.
     """
     return (
-        F.when(failed_count > BRUTE_FORCE_FAILURES, "BRUTE_FORCE")
-        .when((request_count > FLOOD_REQUESTS) & ~is_internal, "DDOS_ATTEMPT")
+        F.when(failed_count > limits.brute_force_failures, "BRUTE_FORCE")
+        .when((request_count > limits.flood_requests) & ~is_internal, "DDOS_ATTEMPT")
         .when(
             F.coalesce(destination_port.isin(*REMOTE_ACCESS_PORTS), F.lit(False))
-            & (failed_count > REMOTE_ACCESS_FAILURES),
+            & (failed_count > limits.remote_access_failures),
             "SSH_RDP_ATTACK",
         )
         .when(F.coalesce((hour < OFF_HOURS_BEFORE) | (hour > OFF_HOURS_AFTER), F.lit(False)), "OFF_HOURS_ACCESS")
-        .when(request_count > BUSY_REQUESTS, "PORT_SCAN")
+        .when(request_count > limits.busy_requests, "PORT_SCAN")
     )
 
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightwatch.functions.rules import failed_attempt, risk_score, threat_label
+from nightwatch.functions.rules import DEFAULT_LIMITS, LabelLimits, failed_attempt, risk_score, threat_label
 from nightwatch.functions.time import utc_floor
 from nightwatch.operators.rolling import Count, Distinct, rolling_metrics
 
@@ -35,12 +35,12 @@ def _is_deny():
     return F.col("action") == "DENY"
 
 
-def classify(metrics: DataFrame) -> DataFrame:
+def classify(metrics: DataFrame, limits: LabelLimits = DEFAULT_LIMITS) -> DataFrame:
     """Add ``threat_type`` and ``risk_score`` from ``failed_count`` and ``request_count``."""
     fc, rc = F.col("failed_count"), F.col("request_count")
     internal = F.col("is_internal_ip")
     return metrics.withColumn(
-        "threat_type", threat_label(fc, rc, F.col("destination_port"), F.col("hour_of_day"), internal)
+        "threat_type", threat_label(fc, rc, F.col("destination_port"), F.col("hour_of_day"), internal, limits)
     ).withColumn("risk_score", risk_score(fc, rc, internal))
 
 
@@ -68,6 +68,7 @@ def detect_threats(
     direction: str = "trailing",
     bucket_seconds: int | None = None,
     dedupe_by: list[str] | None = None,
+    limits: LabelLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """Labelled events with their rolling counts and 0-100 risk score.
 
@@ -75,7 +76,7 @@ def detect_threats(
     counts the range ``[t, t + W]`` instead, for comparison with
     forward-looking frames.
     """
-    scored = classify(source_activity(logs, seconds, direction, bucket_seconds, dedupe_by))
+    scored = classify(source_activity(logs, seconds, direction, bucket_seconds, dedupe_by), limits)
     return scored.where(F.col("threat_type").isNotNull())
 
 

@@ -5,18 +5,28 @@ the fixed ten-field schema; ``valid_logs`` keeps the rows detection may use and
 ``quarantine_bad_records`` keeps every other record with its reason.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, StructField, StructType, VariantType
 
 from nightwatch.functions.network import is_internal_ip
-from nightwatch.functions.rules import failed_attempt
 from nightwatch.functions.text import utf8_text
 from nightwatch.functions.time import day_of_week, hour_of_day
-from nightwatch.schemas import LOG_FIELDS, LOG_SCHEMA, PARSED_COLUMNS, RECORD_ID
+from nightwatch.schemas import LOG_FIELDS, LOG_SCHEMA, RECORD_ID
 
 # A parsed event may be at most this far ahead of its broker time.
 MAX_AHEAD_SECONDS = 3600
 
+# An event time as text: date, "T", time, and "Z" or an offset from UTC.
+ISO_TIME = "^\\d{4}-\\d\\d-\\d\\dT\\d\\d:\\d\\d(:\\d\\d(\\.\\d+)?)?(Z|[+-]\\d\\d:\\d\\d)$"
+# Seconds from 1970 that a timestamp can hold.
+MAX_EPOCH_SECONDS = 9_200_000_000_000
+
+# The payload as first element of an array that a marker object closes.
+_CLOSED_PAYLOAD = ArrayType(StructType([
+    StructField("timestamp", VariantType()), *LOG_SCHEMA.fields[1:], StructField("closed", BooleanType()),
+]))
+
 
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per broker record; replayed copies share topic, partition and offset."""
@@ -37,6 +47,42 @@ def decode_envelope(records: DataFrame, distinct: bool = True) -> DataFrame:
     )
 
 
+def event_time(value: Column) -> Column:
+    """Timestamp of a JSON value: ISO-8601 text with ``Z`` or an offset, or a number of epoch seconds; else null."""
+    text = F.try_variant_get(value, "$", "string")
+    seconds = F.try_variant_get(value, "$", "decimal(27,9)")
+    micros = F.floor(seconds * F.lit(1_000_000)).cast("bigint")
+    return F.when(F.schema_of_variant(value) == "STRING", F.when(text.rlike(ISO_TIME), text.try_cast("timestamp"))).when(
+        F.abs(seconds) <= MAX_EPOCH_SECONDS, F.timestamp_micros(micros))
+
+
+def with_log_fields(envelope: DataFrame) -> DataFrame:
+    """``envelope`` with the log fields of ``log_data`` and ``is_object``.
+
+    ``is_object`` is true if the text is exactly one JSON object; it and all
+    fields are null otherwise.  The text is parsed as an array that a marker object
+    closes, so anything after the first object breaks the array or shifts the
+    marker.  A field whose value does not fit its type is null.
+    """
+    closed = F.from_json(F.concat(F.lit("["), "log_data", F.lit(',{"closed":true}]')), _CLOSED_PAYLOAD,
+                         {"allowSingleQuotes": "false"})
+
+    def whole(elements: Column) -> Column:
+        return (F.size(elements) == 2) & elements[0].isNotNull() & elements[1]["closed"]
+
+    def fields(elements: Column) -> Column:
+        log = elements[0]
+        values = {name: log[name] for name in LOG_FIELDS}
+        values["timestamp"] = event_time(log["timestamp"])
+        values["source_ip"] = F.when(~log["source_ip"].rlike("^[{\\[]"), log["source_ip"])  # no address is an object
+        return F.struct(F.lit(True).alias("is_object"), *[value.alias(name) for name, value in values.items()])
+
+    # The payload is parsed once, inside a generator: filters on parsed fields
+    # then stay above it instead of being pushed down as extra, narrowed
+    # parses of the same text.
+    return envelope.select("*", F.inline_outer(F.transform(F.filter(F.array(closed), whole), fields)))
+
+
 def parse_envelope(envelope: DataFrame, timezone: str = "UTC") -> DataFrame:
     """Apply the log schema to ``log_data`` and add time features and the internal flag.
 
@@ -45,14 +91,7 @@ def parse_envelope(envelope: DataFrame, timezone: str = "UTC") -> DataFrame:
     Extra columns of the envelope (record identity) are carried through.
     """
     carried = [c for c in envelope.columns if c not in ("log_key", "log_data", "kafka_timestamp")]
-    # The payload is parsed once, inside a generator: filters on parsed fields
-    # then stay above it instead of being pushed down as extra, narrowed
-    # parses of the same text.
-    parsed = envelope.select(
-        *carried,
-        F.inline(F.array(F.from_json("log_data", LOG_SCHEMA))),
-        "kafka_timestamp",
-    ).select(*carried, *LOG_FIELDS, "kafka_timestamp")
+    parsed = with_log_fields(envelope).select(*carried, *LOG_FIELDS, "kafka_timestamp")
     return with_time_features(parsed.where(F.col("source_ip").isNotNull()), timezone).withColumn(
         "is_internal_ip", is_internal_ip(F.col("source_ip"))
     )
@@ -71,11 +110,6 @@ def with_time_features(logs: DataFrame, timezone: str = "UTC") -> DataFrame:
     )
 
 
-def with_failures(logs: DataFrame) -> DataFrame:
-    """Add ``failed_attempts``: 1 when the action is exactly DENY."""
-    return logs.withColumn("failed_attempts", failed_attempt(F.col("action")))
-
-
 def _plausible_time(max_ahead_seconds: int):
     ts = F.col("timestamp")
     return ts.isNotNull() & (
@@ -102,29 +136,10 @@ def quarantine_bad_records(records: DataFrame, max_ahead_seconds: int = MAX_AHEA
                            distinct: bool = True) -> DataFrame:
     """Every distinct record that valid logs leave out, with the first reason that applies."""
     env = decode_envelope(records, distinct=distinct)
-    log = F.from_json("log_data", LOG_SCHEMA)
-    # Null unless the payload is one JSON object (arrays, scalars, truncated or
-    # malformed text and empty strings give null).
-    as_object = F.json_object_keys("log_data")
-    checked = env.select(
-        "partition",
-        "offset",
-        "log_data",
-        "kafka_timestamp",
-        as_object.alias("obj"),
-        log.alias("log"),
-    ).select(
-        "partition",
-        "offset",
-        "log_data",
-        "kafka_timestamp",
-        "obj",
-        F.col("log.source_ip").alias("source_ip"),
-        F.col("log.timestamp").alias("timestamp"),
-    )
+    checked = with_log_fields(env)
     reason = (
         F.when(F.col("log_data").isNull(), "null_value")
-        .when(F.col("obj").isNull(), "not_object")
+        .when(F.col("is_object").isNull(), "not_object")
         .when(F.col("source_ip").isNull(), "no_source")
         .when(F.col("timestamp").isNull(), "no_time")
         .when(~_plausible_time(max_ahead_seconds), "time_ahead")
@@ -134,8 +149,3 @@ def quarantine_bad_records(records: DataFrame, max_ahead_seconds: int = MAX_AHEA
         .where(F.col("reason").isNotNull())
         .select("partition", "offset", "reason", F.col("log_data").alias("raw_value"), "kafka_timestamp")
     )
-
-
-def project_parsed(logs: DataFrame) -> DataFrame:
-    """The parsed-log columns in their documented order."""
-    return logs.select(*PARSED_COLUMNS)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightwatch.functions.network import is_internal_ip
-from nightwatch.functions.rules import failed_attempt, risk_score, threat_label
+from nightwatch.functions.rules import DEFAULT_LIMITS, LabelLimits, failed_attempt, risk_score, threat_label
 from nightwatch.operators import dedupe, detect, parse
 from nightwatch.operators.rolling import Count, Distinct, rolling_metrics
 from nightwatch.schemas import PARSED_COLUMNS, RECORD_ID, THREAT_COLUMNS
@@ -143,20 +143,23 @@ def score_events(spark: SparkSession, folder: str) -> DataFrame:
     return act.select("partition", "offset", "failed_count", "request_count", "is_internal_ip", score.alias("risk_score"))
 
 
-def threats(spark: SparkSession, folder: str, direction: str = "trailing", bucket_seconds: int | None = None) -> DataFrame:
+def threats(spark: SparkSession, folder: str, direction: str = "trailing", bucket_seconds: int | None = None,
+            limits: LabelLimits = DEFAULT_LIMITS) -> DataFrame:
     """Classified threats with every parsed column (the flagship result).
 
     ``bucket_seconds`` sets the time slice per task of the rolling stage;
     lower it when one source dominates the traffic.
     """
     found = detect.detect_threats(
-        candidate_logs(spark, folder), direction=direction, dedupe_by=RECORD_ID, bucket_seconds=bucket_seconds
+        candidate_logs(spark, folder), direction=direction, dedupe_by=RECORD_ID, bucket_seconds=bucket_seconds,
+        limits=limits,
     )
     return found.select(*THREAT_COLUMNS)
 
 
-def detect_threats(spark: SparkSession, folder: str, bucket_seconds: int | None = None) -> DataFrame:
-    return threats(spark, folder, bucket_seconds=bucket_seconds)
+def detect_threats(spark: SparkSession, folder: str, bucket_seconds: int | None = None,
+                   limits: LabelLimits = DEFAULT_LIMITS) -> DataFrame:
+    return threats(spark, folder, bucket_seconds=bucket_seconds, limits=limits)
 
 
 def detect_threats_leading(spark: SparkSession, folder: str) -> DataFrame:

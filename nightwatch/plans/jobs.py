@@ -15,7 +15,7 @@ from nightwatch.operators import alerts, parse
 from nightwatch.operators.history import STORE_COLUMNS
 from nightwatch.plans import detection, reports
 from nightwatch.schemas import LOG_FIELDS, THREAT_COLUMNS
-from nightwatch.session import work_path
+from nightwatch.session import materialize, work_path
 from nightwatch.sources import broker, search_index, threat_store
 from nightwatch.sources.tables import read_if_written, read_table
 
@@ -53,17 +53,19 @@ def publish_alerts(spark: SparkSession, folder: str, topic_folder: str | None =
                    bootstrap_servers: str | None = None) -> DataFrame:
     """Publish outbox alerts to the alerts topic, skipping alert ids already published.
 
-    With a broker, pass ``bootstrap_servers``; the folder stand-in keeps the
-    topic content, against which replays are checked.
+    ``topic_folder`` keeps what was published, against which replays are
+    checked.  With a broker (``bootstrap_servers``) it must be given.
     """
+    if bootstrap_servers and topic_folder is None:
+        raise ValueError("give topic_folder with a broker: it records which alerts were sent")
     channels = read_table(spark, folder, "alert_channels")
     records = alerts.alert_records(alerts.build_alerts(detection.threats(spark, folder), channels))
     target = topic_folder or work_path(spark, "alerts-topic")
     published = read_if_written(spark, target)
     fresh = alerts.unpublished(records, published)
     if bootstrap_servers:
+        fresh = materialize(fresh)
         broker.write_records(fresh, broker.ALERT_TOPIC, bootstrap_servers=bootstrap_servers)
-        return fresh
     fresh.withColumn("topic", F.lit(broker.ALERT_TOPIC)).write.mode("append").parquet(target)
     return spark.read.parquet(target).select("alert_id", "key", "value")
 
@@ -89,11 +91,11 @@ def publish_security_logs(spark: SparkSession, folder: str, topic_folder: str |
                           bootstrap_servers: str | None = None, topic: str = broker.LOG_TOPIC) -> DataFrame:
     """Write valid logs back out as keyed records, in source order per key.
 
-    Records of one key go to one task in time order, which is what keeps a
-    broker's per-key order.
+    Records that share a key and a source partition go to one task in offset
+    order, which is what keeps a broker's per-key order.
     """
     records = security_log_records(detection.valid_logs(spark, folder))
-    ordered = records.repartition("source_ip").sortWithinPartitions("source_ip", "timestamp", "partition", "offset")
+    ordered = records.repartition("source_ip", "partition").sortWithinPartitions("partition", "offset")
     if bootstrap_servers:
         broker.write_records(ordered, topic, bootstrap_servers=bootstrap_servers)
         return ordered.select("partition", "offset", "key", "value")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from nightwatch.functions.rules import severity_band
+from nightwatch.functions.rules import DEFAULT_LIMITS, LabelLimits, severity_band
 from nightwatch.operators import alerts, parse
 from nightwatch.operators.history import event_fields
 from nightwatch.sources import search_index, threat_store
@@ -29,14 +29,15 @@ def _trigger(writer, trigger: dict | None):
 
 
 def start_threat_detection(records: DataFrame, store: str, checkpoint: str, lateness: str = DEFAULT_LATENESS,
-                           trigger: dict | None = None, quarantine: str | None = None) -> list[StreamingQuery]:
+                           trigger: dict | None = None, quarantine: str | None = None,
+                           limits: LabelLimits = DEFAULT_LIMITS) -> list[StreamingQuery]:
     """Detect threats continuously into the date-partitioned store; rejected records go to ``quarantine``.
 
     Late records dropped by the watermark are counted in each progress report
     (see ``late_drops``); rejected records are kept, with their reason, in the
     quarantine folder.
     """
-    threats = detect_threats_stream(records, lateness)
+    threats = detect_threats_stream(records, lateness, limits=limits)
     queries = [threat_store.stream_threat_files(threats, store, checkpoint + "/threats", trigger=trigger)]
     if quarantine:
         rejected = parse.quarantine_bad_records(records, distinct=False)
@@ -114,19 +115,31 @@ def threat_feed(spark: SparkSession, store: str, severity: str | None = None) ->
     return stored.select(
         "partition", "offset",
         *event_fields(F.col("timestamp"), F.col("source_ip"), F.col("threat_type"), F.col("risk_score"), details),
+        threat_store.DATE_COLUMN,
     )
 
 
+def feed_batch(batch: DataFrame, sink: str) -> None:
+    """Append the threats that ``sink`` does not hold yet.
+
+    A rerun of the store job writes new files with the same threats, and a
+    restarted stream may repeat a batch; neither feeds a threat twice.  Only
+    the dates of the batch are read back.
+    """
+    record, date = ["partition", "offset"], threat_store.DATE_COLUMN
+    fresh = batch.dropDuplicates(record)
+    fed = read_if_written(batch.sparkSession, sink)
+    if fed is not None:
+        days = [row[0] for row in batch.select(date).distinct().collect()]
+        fresh = fresh.join(fed.where(F.col(date).isin(days)).select(record), record, "left_anti")
+    fresh.write.mode("append").partitionBy(date).parquet(sink)
+
+
 def start_threat_feed(spark: SparkSession, store: str, sink: str, checkpoint: str, severity: str | None = None,
                       trigger: dict | None = None) -> StreamingQuery:
-    writer = (
-        threat_feed(spark, store, severity)
-        .writeStream.format("parquet")
-        .option("path", sink)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    return _trigger(writer, trigger).start()
+    """Feed each stored threat once to ``sink``, partitioned by event date."""
+    writer = threat_feed(spark, store, severity).writeStream.foreachBatch(lambda batch, _: feed_batch(batch, sink))
+    return _trigger(writer.option("checkpointLocation", checkpoint), trigger).start()
 
 
 def alert_outbox_stream(spark: SparkSession, store: str, channels: DataFrame, lateness: str = "10 minutes",
@@ -155,10 +168,15 @@ def alert_outbox_stream(spark: SparkSession, store: str, channels: DataFrame, la
     return alerts.with_payload(shaped).select(*alerts.OUTBOX_COLUMNS)
 
 
+OUTBOX_KEY = ["source_ip", "threat_type", "bucket_start", "channel", "target"]
+
+
 def publish_batch(batch: DataFrame, outbox_folder: str, topic_folder: str) -> None:
-    """Record the outbox rows and publish the alerts whose id the topic does not hold yet."""
+    """Record the outbox rows and publish the alerts that are not there yet, so a repeated batch changes nothing."""
     spark = batch.sparkSession
-    batch.write.mode("append").parquet(outbox_folder)
+    recorded = read_if_written(spark, outbox_folder)
+    fresh = batch if recorded is None else batch.join(recorded.select(OUTBOX_KEY), OUTBOX_KEY, "left_anti")
+    fresh.write.mode("append").parquet(outbox_folder)
     records = alerts.alert_records(batch)
     published = read_if_written(spark, topic_folder)
     alerts.unpublished(records, published).write.mode("append").parquet(topic_folder)
@@ -179,8 +197,7 @@ def flush_alerts(spark: SparkSession, store: str, channels: DataFrame, outbox_fo
     """On a drained, finished stream, publish the buckets the watermark never closed."""
     every = alerts.build_alerts(spark.read.parquet(store), channels)
     done = read_if_written(spark, outbox_folder)
-    keys = ["source_ip", "threat_type", "bucket_start", "channel", "target"]
-    open_rows = every if done is None else every.join(done.select(keys), keys, "left_anti")
+    open_rows = every if done is None else every.join(done.select(OUTBOX_KEY), OUTBOX_KEY, "left_anti")
     publish_batch(open_rows, outbox_folder, topic_folder)
 
 

@@ -1,3 +1,4 @@
+from nightwatch.functions.rules import LabelLimits
 from nightwatch.operators import detect
 from tests.helpers import log_row, logs
 
@@ -73,3 +74,10 @@ def test_off_hours_threat_at_score_zero(spark):
     rows = [log_row(1, -3600 * 9, source="10.0.0.3", action="ALLOW", internal=True)]
     got = detect.detect_threats(logs(spark, rows)).collect()
     assert [(r.threat_type, r.risk_score) for r in got] == [("OFF_HOURS_ACCESS", 0)]
+
+
+def test_changed_limit_changes_the_label(spark):
+    rows = logs(spark, [log_row(i, i, port=443, action="ALLOW") for i in range(8)])
+    assert detect.detect_threats(rows).count() == 0
+    found = detect.detect_threats(rows, limits=LabelLimits(busy_requests=5)).collect()
+    assert [(r.offset, r.threat_type) for r in sorted(found, key=lambda r: r.offset)] == [(5, "PORT_SCAN"), (6, "PORT_SCAN"), (7, "PORT_SCAN")]

@@ -80,3 +80,21 @@ def test_time_zone_parameter(spark):
     df = records(spark, [record(1, payload(0))])
     row = parse.parse_json_logs(df, timezone="Asia/Tokyo").select("hour_of_day", F.col("day_of_week")).first()
     assert row.hour_of_day == 21 and row.day_of_week == 2
+
+
+def test_only_whole_objects_and_exact_times_count(spark):
+    # Payloads made up for the test, deliberately damaged.
+    broken = ['{"source_ip":"a"} x', '{"source_ip":"a"}{"source_ip":"b"}', '{"source_ip":"a"},{"source_ip":"b"}',
+              '{"source_ip":"a"}] x', "{'source_ip':'a'}", '{"source_ip":"a\tb"}', "null", "5"]
+    times = ['"2026-03-02T12:00:00"', '"2026-03-02"', '"2026"', '"12:00:00"', '"1772452800"', "1772452800500000000",
+             "1772452800.5"]
+    rows = [record(i, text) for i, text in enumerate(broken)]
+    rows += [record(100 + i, '{"source_ip":"a","timestamp":%s}' % time) for i, time in enumerate(times)]
+    rows.append(record(200, '{"source_ip":{"x":1},"timestamp":1772452800}'))
+    got = _parsed(spark, rows)
+    assert {at for _, at in got} == {100 + i for i in range(len(times))}
+    assert [got[(0, 100 + i)].timestamp is None for i in range(len(times))] == [True] * 6 + [False]
+    assert str(got[(0, 106)].timestamp) == "2026-03-02 12:00:00.500000"
+    reasons = {r.offset: r.reason for r in parse.quarantine_bad_records(records(spark, rows)).collect()}
+    assert reasons == {**{i: "not_object" for i in range(len(broken))}, **{100 + i: "no_time" for i in range(6)},
+                       200: "no_source"}

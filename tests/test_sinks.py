@@ -3,9 +3,10 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from nightwatch.operators import detect
+from nightwatch.operators import alerts, detect
 from nightwatch.schemas import THREAT_COLUMNS
 from nightwatch.sources import search_index, threat_store
+from nightwatch.streaming import jobs as stream_jobs
 from tests.helpers import log_row, logs
 
 DERBY = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
@@ -71,3 +72,22 @@ def test_index_options_need_the_connector(spark, scratch):
     docs = spark.createDataFrame([("0-1", "threats", "{}")], "doc_id string, index string, source string")
     with pytest.raises(RuntimeError):
         search_index.write_search_index(docs, f"{scratch}/threats", {"es.nodes": "search.invalid"})
+
+
+def test_rewritten_store_feeds_no_threat_twice(spark, scratch):
+    threats = _threats(spark)
+    for _ in range(2):
+        threat_store.write_threat_files(threats, scratch + "/store")
+        stream_jobs.start_threat_feed(spark, scratch + "/store", scratch + "/feed", scratch + "/cp").awaitTermination()
+    fed = spark.read.parquet(scratch + "/feed")
+    assert fed.count() == fed.select("partition", "offset").distinct().count() == threats.count()
+
+
+def test_repeated_alert_batch_changes_nothing(spark, scratch):
+    channels = spark.createDataFrame([(1, "webhook", "https://alerts.example/hook", True, 10)],
+                                     "channel_id bigint, channel string, target string, enabled boolean, min_score int")
+    outbox = alerts.build_alerts(_threats(spark), channels)
+    for _ in range(2):
+        stream_jobs.publish_batch(outbox, scratch + "/outbox", scratch + "/topic")
+    for folder in ("/outbox", "/topic"):
+        assert spark.read.parquet(scratch + folder).count() == outbox.count() > 0
