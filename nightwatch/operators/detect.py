@@ -99,6 +99,24 @@ def detect_brute_force(
     return counted.where(F.col("failures_5min") > threshold).withColumn("threat_type", F.lit("BRUTE_FORCE"))
 
 
+def suspected_breaches(
+    logs: DataFrame,
+    threshold: int = BRUTE_FORCE_THRESHOLD,
+    seconds: int = FIVE_MINUTES,
+    bucket_seconds: int | None = None,
+    dedupe_by: list[str] | None = None,
+) -> DataFrame:
+    """ALLOW rows whose source had more than ``threshold`` DENY rows at the same destination just before."""
+    counted = rolling_metrics(
+        logs.where(F.col("action").isin("ALLOW", "DENY") & F.col("destination_ip").isNotNull()),
+        ["source_ip", "destination_ip"],
+        [Count("failures_before", seconds, when=_is_deny())],
+        bucket_seconds=bucket_seconds,
+        dedupe_by=dedupe_by,
+    )
+    return counted.where((F.col("action") == "ALLOW") & (F.col("failures_before") > threshold))
+
+
 def detect_login_bursts(
     logs: DataFrame,
     threshold: int = LOGIN_BURST_THRESHOLD,

@@ -14,6 +14,7 @@ from nightwatch.functions.rules import DEFAULT_LIMITS, LabelLimits, failed_attem
 from nightwatch.operators import dedupe, detect, parse
 from nightwatch.operators.rolling import Count, Distinct, rolling_metrics
 from nightwatch.schemas import PARSED_COLUMNS, RECORD_ID, THREAT_COLUMNS
+from nightwatch.session import work_path
 from nightwatch.sources.tables import read_table
 
 LOG_TOPIC_TABLE = "log_records"
@@ -64,8 +65,12 @@ def valid_logs(spark: SparkSession, folder: str) -> DataFrame:
     return parse.read_valid_logs(records_to_parse(spark, folder)).select(*PARSED_COLUMNS)
 
 
-def quarantine_bad_records(spark: SparkSession, folder: str) -> DataFrame:
-    return parse.quarantine_bad_records(records_to_parse(spark, folder))
+def quarantine_bad_records(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Rejected records with their reason, written to the quarantine table under ``output`` and read back."""
+    rejected = parse.quarantine_bad_records(records_to_parse(spark, folder))
+    target = output or work_path(spark, "quarantine")
+    rejected.write.mode("overwrite").parquet(target)
+    return spark.read.schema(rejected.schema).parquet(target)
 
 
 def flag_failures(spark: SparkSession, folder: str) -> DataFrame:
@@ -221,5 +226,16 @@ def detect_all_rules(spark: SparkSession, folder: str, bucket_seconds: int | Non
     return out.select("partition", "offset", "source_ip", "timestamp", "rules", "threat_type", "risk_score")
 
 
+def suspected_breaches(spark: SparkSession, folder: str, threshold: int = detect.BRUTE_FORCE_THRESHOLD,
+                       bucket_seconds: int | None = None) -> DataFrame:
+    """Allowed connections right after a brute-force attack by the same source on the same destination."""
+    out = detect.suspected_breaches(
+        candidate_logs(spark, folder), threshold=threshold, dedupe_by=RECORD_ID, bucket_seconds=bucket_seconds
+    )
+    return out.select(
+        "partition", "offset", "timestamp", "source_ip", "destination_ip", "destination_port", "failures_before"
+    )
+
+
 def dedupe_log_records(spark: SparkSession, folder: str) -> DataFrame:
     return dedupe.drop_retries(log_records(spark, folder))

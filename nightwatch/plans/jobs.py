@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightwatch.functions.time import utc_date, utc_iso_micros
-from nightwatch.operators import alerts, parse
+from nightwatch.functions.network import is_internal_ip
+from nightwatch.functions.time import hour_of_day, utc_date, utc_iso_micros
+from nightwatch.operators import alerts, detect, parse
 from nightwatch.operators.history import STORE_COLUMNS
-from nightwatch.plans import detection, reports
+from nightwatch.plans import detection, reports, textlogs
 from nightwatch.schemas import LOG_FIELDS, THREAT_COLUMNS
 from nightwatch.session import materialize, work_path
 from nightwatch.sources import broker, search_index, threat_store
@@ -34,6 +35,31 @@ def batch_threat_detection(spark: SparkSession, folder: str, output: str | None
     return threat_store.read_threat_files(spark, target).select(*THREAT_COLUMNS, threat_store.DATE_COLUMN)
 
 
+def all_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Events of the network, firewall and web logs in one shape; only network events have a port."""
+    events = detection.valid_logs(spark, folder).select(
+        F.lit("network").alias("origin"), F.concat_ws(":", "partition", "offset").alias("record_id"), "timestamp",
+        "source_ip", "action", "destination_port")
+    lines = [
+        ("firewall", textlogs.parse_firewall_logs(spark, folder).where("source_ip != 'unknown'")),
+        ("web", textlogs.parse_web_logs(spark, folder).where("timestamp is not null")),
+    ]
+    for origin, parsed in lines:
+        events = events.unionByName(parsed.select(
+            F.lit(origin).alias("origin"), F.col("line_id").cast("string").alias("record_id"), "timestamp", "source_ip",
+            "action", F.lit(None).cast("int").alias("destination_port")))
+    return events.withColumns({
+        "hour_of_day": hour_of_day(F.col("timestamp")), "is_internal_ip": is_internal_ip(F.col("source_ip"))})
+
+
+def unified_threat_detection(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Threats over all three kinds of log, in which a source's activity adds up; stored under ``output``."""
+    threats = detect.detect_threats(all_events(spark, folder)).select(
+        "origin", "record_id", "timestamp", "source_ip", "action", "is_internal_ip", "request_count", "failed_count",
+        "threat_type", "risk_score")
+    return threat_store.store_threats(threats, output or work_path(spark, "unified-threats")).select(*threats.columns)
+
+
 def write_threat_files(spark: SparkSession, folder: str, output: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Detected threats stored partitioned by event date, read back."""
     target = output or work_path(spark, "threat-files")
@@ -141,7 +167,8 @@ def merge_threats(store: DataFrame, new_rows: DataFrame) -> DataFrame:
 def threat_store_merge(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Merge detected threats into the cleaned threat history; a second merge changes nothing."""
     target = output or work_path(spark, "threat-store")
-    merged = merge_threats(reports.clean_history(spark, folder), threat_rows(detection.threats(spark, folder)))
+    found = materialize(threat_rows(detection.threats(spark, folder)))  # read twice: for the ids and for the rows
+    merged = merge_threats(reports.clean_history(spark, folder), found)
     merged.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 

@@ -10,7 +10,9 @@ from nightwatch.functions.text import firewall_action
 from nightwatch.functions.time import hour_of_day
 from nightwatch.operators import detect, textlogs
 from nightwatch.operators.rolling import Count, Distinct, rolling_metrics
+from nightwatch.session import work_path
 from nightwatch.sources.tables import read_table
+from nightwatch.sources.threat_store import store_threats
 
 WEB_LOGIN_THRESHOLD = 10
 WEB_SCAN_THRESHOLD = 10
@@ -54,8 +56,10 @@ def firewall_threats(lines: DataFrame) -> DataFrame:
     )
 
 
-def firewall_threat_detection(spark: SparkSession, folder: str) -> DataFrame:
-    return firewall_threats(firewall_lines(spark, folder))
+def firewall_threat_detection(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Threats in the firewall lines, written to the store under ``output`` and read back."""
+    threats = firewall_threats(firewall_lines(spark, folder))
+    return store_threats(threats, output or work_path(spark, "firewall-threats")).select(*threats.columns)
 
 
 def parse_web_logs(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,8 +75,10 @@ def web_login_attacks(lines: DataFrame, threshold: int = WEB_LOGIN_THRESHOLD) ->
     )
 
 
-def web_login_attack_detection(spark: SparkSession, folder: str) -> DataFrame:
-    return web_login_attacks(access_lines(spark, folder))
+def web_login_attack_detection(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Login attacks in the access lines, written to the store under ``output`` and read back."""
+    threats = web_login_attacks(access_lines(spark, folder))
+    return store_threats(threats, output or work_path(spark, "web-login-attacks")).select(*threats.columns)
 
 
 def web_scans(lines: DataFrame, threshold: int = WEB_SCAN_THRESHOLD) -> DataFrame:

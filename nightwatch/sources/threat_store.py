@@ -46,6 +46,13 @@ def write_threat_files(threats: DataFrame, path: str, fmt: str = "parquet") -> N
     )
 
 
+def store_threats(threats: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
+    """Write ``threats`` under ``path`` as ``write_threat_files`` does, and return the stored rows (none is fine)."""
+    write_threat_files(threats, path, fmt)
+    stored = threats.sparkSession.read.schema(with_event_date(threats).schema).format(fmt).load(path)
+    return stored.select(*threats.columns, DATE_COLUMN)
+
+
 def stream_threat_files(threats: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
                         trigger: dict | None = None):
     """Append a threat stream to ``path`` partitioned by event date; returns the running query."""
