@@ -19,6 +19,10 @@ OTHER = "other"
 ROUNDS_PER_JOB = 4
 TOLERANCE = 1e-6
 MAX_JOBS = 25
+#: A class that holds less than this part of its wanted share is too scarce to set the size of the sample.
+SCARCE = 0.25
+#: Part of the wanted tokens that small combinations of classes may lack, so that they do not set the size of the sample either.
+SLACK = 0.01
 
 #: Topic by the first pattern found in the text; the rest is "prose".
 TOPIC_PATTERNS = (
@@ -40,6 +44,36 @@ def _classes(column: Column, named: Mapping[str, float]) -> Column:
     return F.when(column.isin(list(named)), column).otherwise(OTHER)
 
 
+def _with_goals(cells: DataFrame, targets: Mapping[str, Mapping[str, float]]) -> DataFrame:
+    """``cells`` with ``goal_<name>``, the wanted share of each row's class; shares of the classes at hand sum to one."""
+    for name, wanted in targets.items():
+        share = {**wanted, OTHER: max(0.0, 1.0 - sum(wanted.values()))}
+        goal = F.create_map(*[F.lit(x) for pair in share.items() for x in pair])[F.col(name)]
+        cells = cells.withColumn("goal", goal).withColumn("once", F.col("goal") / F.count("*").over(Window.partitionBy(name)))
+        cells = cells.withColumn(f"goal_{name}", F.try_divide("goal", F.sum("once").over(Window.partitionBy()))).drop("goal", "once")
+    return cells
+
+
+def _too_scarce(cells: DataFrame, targets: Mapping[str, Mapping[str, float]]) -> Column:
+    """Whether a row of ``cells`` is of a class too scarce for its target.
+
+    The scarcest class is set aside first and the rest judged anew, as it then
+    has other shares.
+    """
+    scarce = F.lit(False)
+    while True:
+        filled = []
+        for name in targets:
+            held = F.try_divide(F.sum("tokens").over(Window.partitionBy(name)), F.sum("tokens").over(Window.partitionBy()))
+            filled.append(F.when(F.col(f"goal_{name}") > 0, F.struct(
+                (held / F.col(f"goal_{name}")).alias("filled"), F.lit(name).alias("name"), F.col(name).alias("class"))))
+        judged = _with_goals(cells.where(~scarce), targets).select(F.array_min(F.array(*filled)).alias("least"))
+        least = judged.agg(F.min("least")).first()[0]
+        if least is None or least["filled"] is None or least["filled"] >= SCARCE:
+            return scarce
+        scarce = scarce | (F.col(least["name"]) == least["class"])
+
+
 def rake(cells: DataFrame, targets: Mapping[str, Mapping[str, float]], tolerance: float = TOLERANCE) -> DataFrame:
     """``cells`` (one column per key of ``targets``, and ``tokens``) with ``weight``, the factor on its tokens.
 
@@ -49,14 +83,8 @@ def rake(cells: DataFrame, targets: Mapping[str, Mapping[str, float]], tolerance
     weights can meet together end after a fixed number of rounds, at the
     closest fit reached.
     """
-    share = {name: {**wanted, OTHER: max(0.0, 1.0 - sum(wanted.values()))} for name, wanted in targets.items()}
-    fitted = cells.withColumn("mass", F.col("tokens") / F.sum("tokens").over(Window.partitionBy()))
-    wanted = {name: F.create_map(*[F.lit(x) for pair in by.items() for x in pair])[F.col(name)]
-              for name, by in share.items()}
-    for name, goal in wanted.items():  # shares of the classes at hand sum to one
-        present = Window.partitionBy(name)
-        fitted = fitted.withColumn(f"goal_{name}", goal).withColumn("once", F.col(f"goal_{name}") / F.count("*").over(present))
-        fitted = fitted.withColumn(f"goal_{name}", F.col(f"goal_{name}") / F.sum("once").over(Window.partitionBy())).drop("once")
+    fitted = cells.withColumn("mass", F.try_divide("tokens", F.sum("tokens").over(Window.partitionBy())))
+    fitted = _with_goals(fitted, targets)
     fitted = materialize(fitted.coalesce(1))
     for _ in range(MAX_JOBS):
         for _ in range(ROUNDS_PER_JOB):
@@ -85,10 +113,16 @@ def _with_cells(docs: DataFrame, targets: Mapping[str, Mapping[str, float]], see
 
 
 def _with_chances(celled: DataFrame, targets: Mapping[str, Mapping[str, float]]) -> DataFrame:
-    narrow = celled.groupBy(*targets).agg(F.sum("n_tokens").alias("tokens"))
     # One row for each combination of named classes: bounded by the targets.
-    weights = rake(narrow, targets).withColumn("probability", F.col("weight") / F.max("weight").over(Window.partitionBy()))
-    return celled.join(F.broadcast(materialize(weights.drop("tokens"))), list(targets)).withColumn(
+    cells = materialize(celled.groupBy(*targets).agg(F.sum("n_tokens").alias("tokens")).coalesce(1))
+    scarce, everything = _too_scarce(cells, targets), Window.partitionBy()
+    weights = rake(cells.where(~scarce), targets).unionByName(cells.where(scarce).withColumn("weight", F.lit(None).cast("double")))
+    mass = F.col("tokens") * F.col("weight")
+    weights = weights.withColumn("heavier", F.sum(mass).over(Window.orderBy(F.desc("weight"))))
+    counts = F.col("heavier") > SLACK * F.sum(mass).over(everything)
+    weights = weights.withColumn("full", F.max(F.when(counts, F.col("weight"))).over(everything)).withColumn(
+        "weight", F.coalesce("weight", "full")).withColumn("probability", F.least(F.lit(1.0), F.col("weight") / F.col("full")))
+    return celled.join(F.broadcast(materialize(weights.drop("tokens", "heavier", "full"))), list(targets)).withColumn(
         "sampled", F.col("draw") < F.coalesce("probability", F.lit(0.0)))
 
 
@@ -98,7 +132,10 @@ def mix_documents(docs: DataFrame, targets: Mapping[str, Mapping[str, float]], s
 
     ``targets`` maps source, lang and topic to wanted token shares.  The chance
     is the raked weight over the largest weight, so the sample is as large as it
-    can be without repeats.  The draw hashes the doc_id (the text, where there
+    can be without repeats.  Documents of a class too scarce for its target are
+    all kept, and the other classes are raked among themselves; the largest
+    weight leaves out combinations of classes with next to no tokens.  So a few
+    documents never lower the chances of all others.  The draw hashes the doc_id (the text, where there
     is none): reruns, and repeated rows, decide alike.
     """
     narrow = materialize(_with_cells(docs, targets, seed, doc_id, text, topic).drop("document"))

@@ -164,6 +164,27 @@ def test_mixture_meets_targets(spark, docs, empty):
     assert mixing.mix_documents(docs, targets).count() == docs.count() and mixing.mix_documents(empty, targets).count() == 0
 
 
+MIX = "doc_id bigint, text string, lang string, source string"
+
+
+def test_one_scarce_document_does_not_shrink_the_mixture(spark):
+    plain = [(i, "one two three", "en" if i % 3 else "fr", f"src{i % 4}") for i in range(4000)]
+    targets = {"source": {"src0": 0.4}, "lang": {"en": 0.5, "fr": 0.5}, "topic": {"tables": 0.025}}
+    alone = mixing.mix_documents(spark.createDataFrame(plain, MIX), targets).toPandas()
+    table = (4000, "| a | b | c |", "en", "src1")
+    mixed = mixing.mix_documents(spark.createDataFrame([*plain, table], MIX), targets).toPandas().set_index("doc_id")
+    assert mixed.topic[4000] == "tables" and mixed.probability[4000] == 1 and mixed.sampled[4000]
+    assert abs(mixed.probability[:3999].mean() - alone.probability.mean()) < 1e-3
+
+
+def test_one_document_of_two_wanted_classes_does_not_shrink_the_mixture(spark):
+    plain = [(i, "one two three", "fr" if i % 3 == 0 else "en", "src0" if i % 3 == 1 else "src1") for i in range(3000)]
+    targets = {"source": {"src0": 0.45}, "lang": {"fr": 0.45}, "topic": {}}
+    alone = mixing.mix_documents(spark.createDataFrame(plain, MIX), targets).toPandas()
+    mixed = mixing.mix_documents(spark.createDataFrame([*plain, (3000, "one two", "fr", "src0")], MIX), targets).toPandas()
+    assert mixed.probability.max() == 1 and abs(mixed.probability.mean() - alone.probability.mean()) < 0.02
+
+
 def test_toxicity_ignores_swapped_groups():
     def features(text):
         return np.array(sorted(frozenset().union(*map(toxicity.word_features, toxicity.text_words(text)))))
