@@ -19,6 +19,8 @@ OTHER = "other"
 ROUNDS_PER_JOB = 4
 TOLERANCE = 1e-6
 MAX_JOBS = 25
+#: Named shares that leave less than this have left nothing: the difference is rounding.
+NOTHING_LEFT = 1e-9
 #: A class that holds less than this part of its wanted share is too scarce to set the size of the sample.
 SCARCE = 0.25
 #: Part of the wanted tokens that small combinations of classes may lack, so that they do not set the size of the sample either.
@@ -46,11 +48,17 @@ def _classes(column: Column, named: Mapping[str, float]) -> Column:
 
 def _with_goals(cells: DataFrame, targets: Mapping[str, Mapping[str, float]]) -> DataFrame:
     """``cells`` with ``goal_<name>``, the wanted share of each row's class; shares of the classes at hand sum to one."""
+    tokens = F.sum("tokens").over(Window.partitionBy())
     for name, wanted in targets.items():
-        share = {**wanted, OTHER: max(0.0, 1.0 - sum(wanted.values()))}
+        rest = 1.0 - sum(wanted.values())
+        share = {OTHER: max(0.0, rest), **wanted}
         goal = F.create_map(*[F.lit(x) for pair in share.items() for x in pair])[F.col(name)]
         cells = cells.withColumn("goal", goal).withColumn("once", F.col("goal") / F.count("*").over(Window.partitionBy(name)))
         cells = cells.withColumn(f"goal_{name}", F.try_divide("goal", F.sum("once").over(Window.partitionBy()))).drop("goal", "once")
+        if OTHER not in wanted and rest < NOTHING_LEFT:
+            unnamed = F.col(name) == OTHER
+            own = F.coalesce(F.try_divide(F.sum(F.when(unnamed, F.col("tokens"))).over(Window.partitionBy()), tokens), F.lit(0.0))
+            cells = cells.withColumn(f"goal_{name}", F.when(unnamed, own).otherwise(F.col(f"goal_{name}") * (1 - own)))
     return cells
 
 
@@ -78,10 +86,10 @@ def rake(cells: DataFrame, targets: Mapping[str, Mapping[str, float]], tolerance
     """``cells`` (one column per key of ``targets``, and ``tokens``) with ``weight``, the factor on its tokens.
 
     Weighted token shares meet every target.  A value the target does not name
-    is of class "other", which gets what the named shares leave.  Classes
-    without tokens are left out and the others scaled up.  Targets that no
-    weights can meet together end after a fixed number of rounds, at the
-    closest fit reached.
+    is of class "other", which gets what the named shares leave, or keeps the
+    share it has if they leave nothing.  Classes without tokens are left out and
+    the others scaled up.  Targets that no weights can meet together end after a
+    fixed number of rounds, at the closest fit reached.
     """
     fitted = cells.withColumn("mass", F.try_divide("tokens", F.sum("tokens").over(Window.partitionBy())))
     fitted = _with_goals(fitted, targets)

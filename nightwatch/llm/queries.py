@@ -15,7 +15,7 @@ from nightwatch.sources.tables import read_table
 #: Token shares wanted in the mixture; what a target does not name shares the rest.
 MIXTURE = {
     "source": {"src0": 0.15},
-    "lang": {"en": 0.60, "fr": 0.15, "de": 0.15, "es": 0.10},
+    "lang": {"en": 0.57, "fr": 0.1425, "de": 0.1425, "es": 0.095},
     "topic": {"tables": 0.025, "licensed": 0.025},
 }
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from nightwatch.llm import exact_dedup, licenses, mixing, near_dedup, pieces, quality_model, quality_rules, sharding
 from nightwatch.llm import toxicity, url_filter
 from nightwatch.llm.components import connected_components
+from nightwatch.llm.queries import MIXTURE
 
 DOCS = "doc_id bigint, text string, lang string, source string, digest string, label string"
 PROSE = " ".join(f"the word{i} of thing{i % 7}" for i in range(30))
@@ -185,6 +186,16 @@ def test_one_document_of_two_wanted_classes_does_not_shrink_the_mixture(spark):
     assert mixed.probability.max() == 1 and abs(mixed.probability.mean() - alone.probability.mean()) < 0.02
 
 
+def test_unnamed_languages_stay_in_the_mixture(spark):
+    rows = [(i, "one two three", ("en", "fr", "zh", None)[i % 4], "src1") for i in range(2000)]
+    frame = spark.createDataFrame(rows, MIX)
+    mixed = mixing.mix_documents(frame, {"source": {}, "lang": {"en": 0.7, "fr": 0.3}, "topic": {}}).toPandas()
+    mass = mixed.n_tokens * mixed.weight
+    shares = mass.groupby(mixed.lang).sum() / mass.sum()
+    assert abs(shares["other"] - 0.5) < 1e-4 and abs(shares["en"] - 0.35) < 1e-4
+    assert sum(MIXTURE["lang"].values()) < 0.99
+
+
 def test_toxicity_ignores_swapped_groups():
     def features(text):
         return np.array(sorted(frozenset().union(*map(toxicity.word_features, toxicity.text_words(text)))))
