@@ -20,8 +20,6 @@ from nightwatch.sources.tables import read_if_written
 from nightwatch.streaming.detection import DEFAULT_LATENESS, detect_threats_stream, rule_detectors_stream
 
 TEN_SECONDS = {"processingTime": "10 seconds"}
-#: The console shows every row of a micro-batch; ``max_per_trigger`` of the source bounds its size.
-ALL_ROWS = 2**31 - 1 - 1024
 
 
 def _trigger(writer, trigger: dict | None):
@@ -73,28 +71,33 @@ def late_drops(query: StreamingQuery) -> int:
     return total
 
 
+def _print_lines(rows) -> None:
+    for row in rows:
+        print(row[0])
+
+
 def start_console_threats(records: DataFrame, checkpoint: str, lateness: str = DEFAULT_LATENESS,
                           trigger: dict | None = None, copy_to: str | None = None) -> StreamingQuery:
     """Append detected threats to the console every ten seconds, untruncated.
 
+    Each executor prints the rows of its own partitions, one JSON object a
+    line, to its own console, so a batch of any size passes.
     ``copy_to`` also keeps each micro-batch under ``copy_to/batch=<id>``;
     writing a replayed batch again replaces its own folder, so the copy holds
     every emitted row once.
     """
     threats = detect_threats_stream(records, lateness)
-    trig = trigger or TEN_SECONDS
-    if copy_to is None:
-        writer = threats.writeStream.format("console").option("truncate", "false").option("numRows", ALL_ROWS)
-        return writer.outputMode("append").option("checkpointLocation", checkpoint).trigger(**trig).start()
-
-    def show_and_copy(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        batch.show(n=ALL_ROWS, truncate=False)
-        batch.write.mode("overwrite").parquet(f"{copy_to}/batch={batch_id}")
-        batch.unpersist()
-
-    writer = threats.writeStream.foreachBatch(show_and_copy).outputMode("append")
-    return writer.option("checkpointLocation", checkpoint).trigger(**trig).start()
+
+    def copy_and_print(batch: DataFrame, batch_id: int) -> None:
+        if copy_to is not None:
+            kept = f"{copy_to}/batch={batch_id}"
+            batch.write.mode("overwrite").parquet(kept)
+            batch = batch.sparkSession.read.schema(batch.schema).parquet(kept)
+        lines = batch.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
+        lines.foreachPartition(_print_lines)
+
+    writer = threats.writeStream.foreachBatch(copy_and_print).outputMode("append")
+    return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or TEN_SECONDS)).start()
 
 
 FEED_COLUMNS = ["partition", "offset", "timestamp", "sourceIp", "threatType", "riskScore", "details"]

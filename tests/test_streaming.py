@@ -51,6 +51,24 @@ def test_stream_equals_batch_across_restart(spark, scratch):
     assert got.where(F.col("source_ip") == "192.0.2.1").count() == 0
 
 
+def test_console_rows_stay_on_the_executors(spark, scratch, monkeypatch, capsys):
+    first, second, tail = _batches()
+    _write(spark, scratch + "/topic", "b1", first + second)
+    _write(spark, scratch + "/topic", "b2", tail)
+
+    def refuse(*_, **__):
+        raise AssertionError("rows were brought to the driver")
+
+    for name in ("show", "collect", "toPandas"):
+        monkeypatch.setattr(type(spark.range(0)), name, refuse)
+    stream = read_log_stream(spark, folder=scratch + "/topic/*", max_per_trigger=1)
+    stream_jobs.start_console_threats(stream, scratch + "/cp", lateness="2 minutes", trigger={"availableNow": True},
+                                      copy_to=scratch + "/shown").awaitTermination()
+    assert spark.read.parquet(scratch + "/shown").select(*THREAT_COLUMNS).distinct().count() == 50
+    stream_jobs._print_lines([("x" * 500,), ("y",)])
+    assert capsys.readouterr().out == "x" * 500 + "\ny\n"
+
+
 def test_rule_stream_matches_batch_rules(spark, scratch):
     topic = scratch + "/topic"
     rows = [record(i, payload(i * 0.1, destination_port=1000 + i % 30, action="ALLOW" if i % 2 else "DENY"),
