@@ -226,6 +226,14 @@ def test_classifiers_on_held_out_labels(spark, data_dir, docs, empty):
         assert score(docs, model).where("score between 0 and 1").count() == docs.count() and score(empty, model).count() == 0
 
 
+def test_long_runs_are_encoded_whole(spark):
+    pieces_at_hand = {"▁": (0, -1.0), "a": (1, -1.0), "aaa": (2, -1.0), "-": (3, -1.0), "-----": (4, -1.0)}
+    table = pieces.PieceTable(pieces_at_hand, 5)
+    frame = spark.createDataFrame([(1, "a" * 99), (2, "-" * 100), (3, "aaa")], "doc_id bigint, text string")
+    ids = {r["doc_id"]: r["ids"] for r in pieces.encode_documents(frame, table).collect()}
+    assert ids == {1: [0] + [2] * 33, 2: [0] + [4] * 20, 3: [0, 2]}
+
+
 def test_encoding_round_trip(spark, docs, empty):
     table = pieces.read_piece_table(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     encoded = pieces.encode_documents(docs, table, limit=20)
