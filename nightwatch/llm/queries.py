@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightwatch.llm import exact_dedup, licenses, mixing, near_dedup, pieces, quality_model, quality_rules, sharding
-from nightwatch.llm import toxicity, url_filter
+from nightwatch.llm import centroid_clustering, decontamination, exact_dedup, lexical_search, licenses, mixing, near_dedup
+from nightwatch.llm import pieces, quality_model, quality_rules, sharding, toxicity, url_filter
 from nightwatch.llm.training import remainder
 from nightwatch.sources.tables import read_table
 
@@ -30,6 +30,8 @@ URL_RULES = (
 #: Score from which a text counts as toxic, or as good.
 DECISION = 0.7
 SHARDS = 8
+#: Clusters, rounds and components of the stored embeddings, and what is put before an id to draw the first centroids.
+CLUSTERS, CLUSTER_ROUNDS, COMPONENTS, CLUSTER_SEED = 8, 10, 64, "3"
 
 
 def piece_model_file() -> str:
@@ -95,3 +97,24 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     placed = sharding.shard_documents(read_table(spark, folder, "documents"), SHARDS)
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that stand in passages shared with benchmark items, and which items these are."""
+    found = decontamination.find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    ids = F.array_distinct(F.transform("matches", lambda match: match["item_id"].cast("string")))
+    named = F.array_sort(F.filter(ids, lambda name: name.isNotNull()))
+    return found.select("doc_id", "n_words", "n_hit", F.size(named).cast("long").alias("n_items"),
+                        F.sha2(F.array_join(named, ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by its words."""
+    return lexical_search.rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster and distance of every usable embedding after a fixed number of rounds."""
+    placed, centroids = centroid_clustering.cluster_vectors(
+        read_table(spark, folder, "embeddings"), CLUSTERS, CLUSTER_ROUNDS, COMPONENTS, CLUSTER_SEED)
+    return centroid_clustering.with_inertia(placed, centroids)
