@@ -7,7 +7,7 @@ the fixed ten-field schema; ``valid_logs`` keeps the rows detection may use and
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType, VariantType
 
 from nightwatch.functions.network import is_internal_ip
 from nightwatch.functions.text import utf8_text
@@ -18,10 +18,14 @@ from nightwatch.schemas import LOG_FIELDS, LOG_SCHEMA, RECORD_ID
 MAX_AHEAD_SECONDS = 3600
 
 # An event time as text: date, "T", time, and "Z" or an offset from UTC.
-ISO_TIME = "^\\d{4}-\\d\\d-\\d\\dT\\d\\d:\\d\\d(:\\d\\d(\\.\\d+)?)?(Z|[+-]\\d\\d:\\d\\d)$"
+ISO_TIME = "^\\d{4}-\\d\\d-\\d\\dT\\d\\d:\\d\\d(:\\d\\d(\\.\\d+)?)?(Z|[+-]\\d\\d:?\\d\\d)$"
 # Seconds from 1970 that a timestamp can hold.
 MAX_EPOCH_SECONDS = 9_200_000_000_000
 
+# Only what JSON itself allows: no single quotes and no NaN.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_TEXT_FIELDS = [field.name for field in LOG_SCHEMA.fields if field.dataType == StringType()]
+
 # The payload as first element of an array that a marker object closes.
 _CLOSED_PAYLOAD = ArrayType(StructType([
     StructField("timestamp", VariantType()), *LOG_SCHEMA.fields[1:], StructField("closed", BooleanType()),
@@ -56,6 +60,15 @@ def event_time(value: Column) -> Column:
         F.abs(seconds) <= MAX_EPOCH_SECONDS, F.timestamp_micros(micros))
 
 
+def _given_as_text(name: str, value: Column) -> Column:
+    """``value`` of the text field ``name``, or null if the payload has an object or array there.
+
+    Only a value that starts like one is looked up again, with its JSON type.
+    """
+    typed = F.from_json("log_data", StructType([StructField(name, VariantType())]), _STRICT)[name]
+    return F.when(~value.rlike("^[{\\[]"), value).when(F.schema_of_variant(typed) == "STRING", value)
+
+
 def with_log_fields(envelope: DataFrame) -> DataFrame:
     """``envelope`` with the log fields of ``log_data`` and ``is_object``.
 
@@ -64,8 +77,7 @@ def with_log_fields(envelope: DataFrame) -> DataFrame:
     closes, so anything after the first object breaks the array or shifts the
     marker.  A field whose value does not fit its type is null.
     """
-    closed = F.from_json(F.concat(F.lit("["), "log_data", F.lit(',{"closed":true}]')), _CLOSED_PAYLOAD,
-                         {"allowSingleQuotes": "false"})
+    closed = F.from_json(F.concat(F.lit("["), "log_data", F.lit(',{"closed":true}]')), _CLOSED_PAYLOAD, _STRICT)
 
     def whole(elements: Column) -> Column:
         return (F.size(elements) == 2) & elements[0].isNotNull() & elements[1]["closed"]
@@ -74,7 +86,7 @@ def with_log_fields(envelope: DataFrame) -> DataFrame:
         log = elements[0]
         values = {name: log[name] for name in LOG_FIELDS}
         values["timestamp"] = event_time(log["timestamp"])
-        values["source_ip"] = F.when(~log["source_ip"].rlike("^[{\\[]"), log["source_ip"])  # no address is an object
+        values |= {name: _given_as_text(name, log[name]) for name in _TEXT_FIELDS}
         return F.struct(F.lit(True).alias("is_object"), *[value.alias(name) for name, value in values.items()])
 
     # The payload is parsed once, inside a generator: filters on parsed fields

@@ -98,3 +98,22 @@ def test_only_whole_objects_and_exact_times_count(spark):
     reasons = {r.offset: r.reason for r in parse.quarantine_bad_records(records(spark, rows)).collect()}
     assert reasons == {**{i: "not_object" for i in range(len(broken))}, **{100 + i: "no_time" for i in range(6)},
                        200: "no_source"}
+
+
+def test_text_fields_keep_brackets_but_not_objects(spark):
+    # Payloads made up for the test.
+    rows = [
+        record(1, payload(0, source="[fe80::1]", message="{not json", action='{"a":1}')),
+        record(2, payload(0, message={"x": 1}, action=["DENY"], destination_ip=12)),
+        record(3, '{"source_ip":["10.0.0.1"],"timestamp":1772452800}'),
+        record(4, '{"source_ip":"a","bytes":NaN,"timestamp":1772452800}'),
+        record(5, '{"source_ip":"a","timestamp":"2026-03-02T12:00:00+0200"}'),
+    ]
+    got = _parsed(spark, rows)
+    assert {at for _, at in got} == {1, 2, 5}
+    first, second = got[(0, 1)], got[(0, 2)]
+    assert (first.source_ip, first.message, first.action) == ("[fe80::1]", "{not json", '{"a":1}')
+    assert (second.message, second.action, second.destination_ip) == (None, None, "12")
+    assert str(got[(0, 5)].timestamp) == "2026-03-02 10:00:00"
+    reasons = {r.offset: r.reason for r in parse.quarantine_bad_records(records(spark, rows)).collect()}
+    assert reasons == {3: "no_source", 4: "not_object"}
