@@ -7,6 +7,8 @@ returns the written result read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,12 +27,15 @@ def batch_threat_detection(spark: SparkSession, folder: str, output: str | None
                            quarantine: str | None = None) -> DataFrame:
     """Detect threats over all stored records into a date-partitioned table; quarantine rejects.
 
-    Rerunning replaces the processed dates, so the table is the same after
-    any number of runs.
+    A rerun replaces every date that the records cover, also one that has no
+    threats any more, so the table is the same after any number of runs.
     """
     target = output or work_path(spark, "threats")
     rejected = quarantine or work_path(spark, "quarantine")
-    threat_store.write_threat_files(detection.threats(spark, folder), target)
+    broker_time = utc_date(F.col("timestamp"))
+    first, last = detection.log_records(spark, folder).agg(F.min(broker_time), F.max(broker_time)).first()
+    covered = {first + dt.timedelta(days=day) for day in range((last - first).days + 1)} if first else set()
+    threat_store.replace_dates(threat_store.with_event_date(detection.threats(spark, folder)), target, covered)
     parse.quarantine_bad_records(detection.log_records(spark, folder)).write.mode("overwrite").parquet(rejected)
     return threat_store.read_threat_files(spark, target).select(*THREAT_COLUMNS, threat_store.DATE_COLUMN)
 
@@ -158,19 +163,19 @@ def threat_rows(threats: DataFrame, detector: str = "classifier") -> DataFrame:
     )
 
 
-def merge_threats(store: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Store rows not replaced by ``new_rows``, plus ``new_rows`` (replace by id, insert the rest)."""
-    kept = store.join(new_rows.select("threat_id"), "threat_id", "left_anti")
-    return kept.select(*STORE_COLUMNS).unionByName(new_rows.select(*STORE_COLUMNS))
-
-
 def threat_store_merge(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Merge detected threats into the cleaned threat history; a second merge changes nothing."""
+    """Merge detected threats into the threat store under ``output`` and return the store.
+
+    A threat replaces the stored row with its id; every other stored row stays,
+    and only the dates of replaced and new rows are written.  A store that does
+    not exist yet starts as the cleaned threat history.  A second merge changes
+    nothing.
+    """
     target = output or work_path(spark, "threat-store")
-    found = materialize(threat_rows(detection.threats(spark, folder)))  # read twice: for the ids and for the rows
-    merged = merge_threats(reports.clean_history(spark, folder), found)
-    merged.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    if read_if_written(spark, target) is None:
+        threat_store.upsert_threat_files(reports.clean_history(spark, folder), target, ["threat_id"], "detected_at")
+    found = threat_rows(detection.threats(spark, folder))
+    return threat_store.upsert_threat_files(found, target, ["threat_id"], "detected_at").select(*STORE_COLUMNS)
 
 
 def write_search_index(spark: SparkSession, folder: str, target: str | None = None,

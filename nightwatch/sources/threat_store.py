@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nightwatch.functions.time import utc_date
+from nightwatch.session import materialize
+from nightwatch.sources.tables import read_if_written
 
 DATE_COLUMN = "event_date"
 
@@ -33,11 +35,9 @@ def with_event_date(threats: DataFrame) -> DataFrame:
     return threats.withColumn(DATE_COLUMN, utc_date(F.col("timestamp")))
 
 
-def write_threat_files(threats: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write ``threats`` under ``path`` partitioned by event date, replacing only the dates present."""
+def _write_dates(dated: DataFrame, path: str, fmt: str = "parquet") -> None:
     (
-        with_event_date(threats)
-        .hint("rebalance", DATE_COLUMN)  # a few full files for each date, not one from every task
+        dated.hint("rebalance", DATE_COLUMN)  # a few full files for each date, not one from every task
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(DATE_COLUMN)
@@ -46,6 +46,47 @@ def write_threat_files(threats: DataFrame, path: str, fmt: str = "parquet") -> N
     )
 
 
+def write_threat_files(threats: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Write ``threats`` under ``path`` partitioned by event date, replacing only the dates present."""
+    _write_dates(with_event_date(threats), path, fmt)
+
+
+def _dates(rows: DataFrame) -> set[dt.date]:
+    # As many rows as the store has days.
+    return {row[0] for row in rows.select(DATE_COLUMN).distinct().collect()}
+
+
+def replace_dates(dated: DataFrame, path: str, dates: set[dt.date]) -> None:
+    """Make ``dated`` (with event_date) all that the table under ``path`` holds of ``dates``.
+
+    Dates without any row left become empty; all others stay as they are.  A
+    repeated call after a failure ends in the same table.
+    """
+    spark, dated = dated.sparkSession, materialize(dated)  # it may have been read from the same table
+    stored = read_if_written(spark, path)
+    emptied = set() if stored is None else (_dates(stored) & dates) - _dates(dated)
+    _write_dates(dated, path)
+    nothing = dated.drop(DATE_COLUMN).limit(0)
+    for date in sorted(emptied):
+        nothing.write.mode("overwrite").parquet(f"{path}/{DATE_COLUMN}={date.isoformat()}")
+
+
+def upsert_threat_files(rows: DataFrame, path: str, keys: list[str], ts: str = "timestamp") -> DataFrame:
+    """Insert or replace ``rows`` by ``keys`` in the date-partitioned table under ``path``; returns the whole table.
+
+    All other rows stay, and only dates that gain or lose a row are written.
+    """
+    fresh = materialize(rows.withColumn(DATE_COLUMN, utc_date(F.col(ts))))
+    stored, dates = read_if_written(fresh.sparkSession, path), _dates(fresh)
+    if stored is not None:
+        ids = fresh.select(*keys)
+        dates |= _dates(stored.join(ids, keys, "left_semi"))
+        kept = stored.where(F.col(DATE_COLUMN).isin(*dates)).join(ids, keys, "left_anti")
+        fresh = kept.select(*fresh.columns).unionByName(fresh)
+    replace_dates(fresh, path, dates)
+    return fresh.sparkSession.read.schema(fresh.schema).parquet(path)
+
+
 def store_threats(threats: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     """Write ``threats`` under ``path`` as ``write_threat_files`` does, and return the stored rows (none is fine)."""
     write_threat_files(threats, path, fmt)
