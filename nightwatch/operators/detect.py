@@ -13,7 +13,7 @@ stage also removes replayed copies of a record.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightwatch.functions.rules import DEFAULT_LIMITS, LabelLimits, failed_attempt, risk_score, threat_label
@@ -29,6 +29,8 @@ FLOOD_THRESHOLD = 500
 LOGIN_BURST_THRESHOLD = 10
 WIDE_SCAN_THRESHOLD = 100
 RARE_SOURCE_MAX_EVENTS = 5
+#: From the first hour up to the second, UTC.
+NIGHT_HOURS = (2, 4)
 
 
 def _is_deny():
@@ -177,10 +179,11 @@ def detect_flood(
     return counted.where(F.col("requests_per_min") > threshold).withColumn("threat_type", F.lit("DDOS_ATTEMPT"))
 
 
-def _night(ts_col: str = "timestamp"):
-    # [02:00, 04:00) UTC
-    tod = F.unix_micros(F.col(ts_col)) - F.unix_micros(utc_floor(F.col(ts_col), 86400))
-    return (tod >= F.lit(2 * 3600 * 1_000_000)) & (tod < F.lit(4 * 3600 * 1_000_000))
+def in_night(ts: Column) -> Column:
+    """Whether ``ts`` lies in the night hours."""
+    time_of_day = F.unix_micros(ts) - F.unix_micros(utc_floor(ts, 86400))
+    first, last = (F.lit(hour * 3600 * 1_000_000) for hour in NIGHT_HOURS)
+    return (time_of_day >= first) & (time_of_day < last)
 
 
 def source_counts(baseline: DataFrame) -> DataFrame:
@@ -188,6 +191,11 @@ def source_counts(baseline: DataFrame) -> DataFrame:
     return baseline.groupBy("source_ip").agg(F.count(F.lit(1)).alias("baseline_events"))
 
 
+def rare_sources(baseline: DataFrame, max_events: int = RARE_SOURCE_MAX_EVENTS) -> DataFrame:
+    """Sources with at most ``max_events`` rows in ``baseline``, with their number."""
+    return source_counts(baseline).where(F.col("baseline_events") <= max_events)
+
+
 def detect_rare_night_access(
     logs: DataFrame,
     baseline: DataFrame | None = None,
@@ -198,9 +206,8 @@ def detect_rare_night_access(
     Only night rows are joined, and only rare sources survive the baseline
     filter, so neither join side carries a hot source.
     """
-    base = logs if baseline is None else baseline
-    rare = source_counts(base).where(F.col("baseline_events") <= max_events)
-    night = logs.where(F.col("timestamp").isNotNull() & _night())
+    rare = rare_sources(logs if baseline is None else baseline, max_events)
+    night = logs.where(F.col("timestamp").isNotNull() & in_night(F.col("timestamp")))
     return night.join(rare, "source_ip", "inner").withColumn("threat_type", F.lit("SUSPICIOUS_TIMING"))
 
 
@@ -234,7 +241,7 @@ def detect_all_rules(
     )
     scored = classify(metrics)
     base = metrics if baseline is None else baseline
-    rare = source_counts(base).where(F.col("baseline_events") <= RARE_SOURCE_MAX_EVENTS).select(
+    rare = rare_sources(base).select(
         "source_ip", F.lit(True).alias("__rare")
     )
     is_deny = F.coalesce(deny, F.lit(False))
@@ -248,8 +255,8 @@ def detect_all_rules(
     ]
     # Only rows that another rule flagged, or that fall in the night, can be
     # in the result; the rest need not meet the rare sources.
-    flagged = scored.withColumn("rules", F.array_compact(F.array(*hits))).where((F.size("rules") > 0) | _night())
-    rare_night = F.when(F.col("__rare") & _night(), F.array(F.lit("rare_night"))).otherwise(F.array().cast("array<string>"))
+    flagged = scored.withColumn("rules", F.array_compact(F.array(*hits))).where((F.size("rules") > 0) | in_night(F.col("timestamp")))
+    rare_night = F.when(F.col("__rare") & in_night(F.col("timestamp")), F.array(F.lit("rare_night"))).otherwise(F.array().cast("array<string>"))
     joined = flagged.join(rare, "source_ip", "left")
     flagged = joined.withColumn("rules", F.array_sort(F.concat("rules", rare_night))).where(F.size("rules") > 0)
     is_classified = F.col("threat_type").isNotNull()

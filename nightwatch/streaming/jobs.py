@@ -13,11 +13,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from nightwatch.functions.rules import DEFAULT_LIMITS, LabelLimits, severity_band
-from nightwatch.operators import alerts, parse
+from nightwatch.operators import alerts, detect, parse
 from nightwatch.operators.history import event_fields
+from nightwatch.session import materialize
 from nightwatch.sources import search_index, threat_store
 from nightwatch.sources.tables import read_if_written
-from nightwatch.streaming.detection import DEFAULT_LATENESS, detect_threats_stream, rule_detectors_stream
+from nightwatch.streaming.detection import (
+    DEFAULT_LATENESS,
+    detect_threats_stream,
+    login_scan_night_stream,
+    rule_detectors_stream,
+)
+from nightwatch.streaming.triggers import count_emitted
 
 TEN_SECONDS = {"processingTime": "10 seconds"}
 
@@ -31,11 +38,11 @@ def start_threat_detection(records: DataFrame, store: str, checkpoint: str, late
                            limits: LabelLimits = DEFAULT_LIMITS) -> list[StreamingQuery]:
     """Detect threats continuously into the date-partitioned store; rejected records go to ``quarantine``.
 
-    Late records dropped by the watermark are counted in each progress report
-    (see ``late_drops``); rejected records are kept, with their reason, in the
+    A ``TriggerLog`` of the session keeps what each trigger read, emitted and
+    dropped as too late; rejected records are kept, with their reason, in the
     quarantine folder.
     """
-    threats = detect_threats_stream(records, lateness, limits=limits)
+    threats = count_emitted(detect_threats_stream(records, lateness, limits=limits))
     queries = [threat_store.stream_threat_files(threats, store, checkpoint + "/threats", trigger=trigger)]
     if quarantine:
         rejected = parse.quarantine_bad_records(records, distinct=False)
@@ -53,7 +60,7 @@ def start_rule_detectors(records: DataFrame, sink: str, checkpoint: str, latenes
                          trigger: dict | None = None) -> StreamingQuery:
     """Brute-force, port-scan and flood hits from one shared state, appended to ``sink``."""
     writer = (
-        rule_detectors_stream(records, lateness)
+        count_emitted(rule_detectors_stream(records, lateness))
         .writeStream.format("parquet")
         .option("path", sink)
         .option("checkpointLocation", checkpoint)
@@ -62,13 +69,32 @@ def start_rule_detectors(records: DataFrame, sink: str, checkpoint: str, latenes
     return _trigger(writer, trigger).start()
 
 
-def late_drops(query: StreamingQuery) -> int:
-    """Records the watermark has dropped, summed over the progress reports kept by the query."""
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []):
-            total += int(op.get("numRowsDroppedByWatermark", 0) or 0)
-    return total
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def start_login_scan_night_rules(records: DataFrame, baseline: DataFrame, sink: str, checkpoint: str,
+                                 lateness: str = DEFAULT_LATENESS, trigger: dict | None = None) -> StreamingQuery:
+    """Login bursts, wide scans and night access by sources that are rare in ``baseline``, appended to ``sink``.
+
+    The rare sources are counted once, when the job starts; restart it to count
+    them anew.  State is kept in RocksDB, which Spark needs for state in parts.
+    """
+    conf = records.sparkSession.conf
+    rare = materialize(detect.rare_sources(baseline))
+    writer = (
+        count_emitted(login_scan_night_stream(records, rare, lateness))
+        .writeStream.format("parquet")
+        .option("path", sink)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+    )
+    before = conf.get(_STATE_STORE)
+    conf.set(_STATE_STORE, _ROCKS_DB)
+    try:
+        return _trigger(writer, trigger).start()
+    finally:
+        conf.set(_STATE_STORE, before)
 
 
 def _print_lines(rows) -> None:

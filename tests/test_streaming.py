@@ -7,6 +7,7 @@ from nightwatch.operators import detect, parse
 from nightwatch.schemas import RECORD_ID, THREAT_COLUMNS
 from nightwatch.sources.broker import distinct_record_stream, read_log_stream
 from nightwatch.streaming import jobs as stream_jobs
+from nightwatch.streaming import triggers
 from tests.helpers import payload, record, records
 
 
@@ -32,22 +33,24 @@ def test_stream_equals_batch_across_restart(spark, scratch):
     topic, store, cp = scratch + "/topic", scratch + "/store", scratch + "/cp"
     first, second, tail = _batches()
     _write(spark, topic, "b1", first)
-    drops = 0
+    log = triggers.TriggerLog(spark, scratch + "/triggers")
     for round_ in range(2):
         stream = read_log_stream(spark, folder=topic + "/*", starting_offsets="earliest", max_per_trigger=1)
         (q,) = stream_jobs.start_threat_detection(stream, store, cp, lateness="2 minutes")
-        q.awaitTermination()
-        drops += stream_jobs.late_drops(q)
+        log.wait(q)
         if round_ == 0:
             _write(spark, topic, "b2", second)
             _write(spark, topic, "b3", tail)
+    log.close()
     got = spark.read.parquet(store).select(*THREAT_COLUMNS)
     batch_input = records(spark, first + second)
     expected = detect.detect_threats(parse.read_valid_logs(batch_input, distinct=False), dedupe_by=RECORD_ID)
     expected = expected.select(*THREAT_COLUMNS)
     assert got.count() == expected.count() == 50
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
-    assert drops >= 1
+    logged = triggers.read_triggers(spark, scratch + "/triggers").toPandas()
+    assert triggers.late_drops(spark, scratch + "/triggers") == 1 and logged.threats_out.sum() == 50
+    assert logged.records_in.sum() == len(first + second + tail) and logged.batch_id.is_unique
     assert got.where(F.col("source_ip") == "192.0.2.1").count() == 0
 
 
@@ -105,7 +108,7 @@ def test_log_files_read_each_file_once(spark, scratch):
 
 
 def test_lagging_partition_keeps_every_record_and_copies_count_once(spark, scratch):
-    ahead = [record(i, payload(i), broker_seconds=36_000 + i, partition=0) for i in range(10)]
+    ahead = [record(i, payload(i), broker_seconds=30 * 86_400 + i, partition=0) for i in range(10)]
     behind = [record(i, payload(i), broker_seconds=i, partition=1) for i in range(10)]
     for part in (ahead, behind, behind[:3]):
         records(spark, part).coalesce(1).write.mode("append").parquet(f"{scratch}/topic")
@@ -114,3 +117,49 @@ def test_lagging_partition_keeps_every_record_and_copies_count_once(spark, scrat
         availableNow=True).start(f"{scratch}/out")
     query.awaitTermination()
     assert spark.read.parquet(f"{scratch}/out").count() == 20
+
+
+def test_log_keeps_every_trigger(spark, scratch):
+    for at in range(105):
+        os.makedirs(scratch + "/lines", exist_ok=True)
+        with open(f"{scratch}/lines/{at:03d}.txt", "w") as out:
+            out.write("a\nb\n")
+    log = triggers.TriggerLog(spark, scratch + "/triggers")
+    lines = spark.readStream.option("maxFilesPerTrigger", "1").text(scratch + "/lines")
+    log.wait(triggers.count_emitted(lines.where("value = 'a'")).writeStream.format("noop").option(
+        "checkpointLocation", scratch + "/cp").trigger(availableNow=True).start())
+    log.close()
+    logged = triggers.read_triggers(spark, scratch + "/triggers").toPandas()
+    assert len(logged) == 105 and logged.records_in.sum() == 210 and logged.threats_out.sum() == 105
+
+
+def test_login_scan_night_rules_match_batch_across_restart(spark, scratch):
+    draw, night = random.Random(5), 14 * 3600 + 600  # two o'clock after the noon that made-up times start from
+    rows = [record(i, payload(i * 0.2, source=f"192.0.2.{i % 2}", destination_port=draw.choice([None, *range(1000)]),
+                              action=draw.choice(["DENY", "ALLOW"])), broker_seconds=i * 0.2) for i in range(900)]
+    rows += [record(2000 + i, payload(night + 40 * i, source=f"198.51.100.{i % 3}"), broker_seconds=night + 40 * i) for i in range(9)]
+    rows += [record(3000 + i, payload(night + i, source="192.0.2.1"), broker_seconds=night + i) for i in range(14)]
+    draw.shuffle(rows)
+    rows.sort(key=lambda row: row[5].timestamp() // 60)  # out of order within minutes
+    baseline = parse.read_valid_logs(records(spark, rows))
+    topic, sink, log = scratch + "/topic", scratch + "/hits", triggers.TriggerLog(spark, scratch + "/triggers")
+    _write(spark, topic, "b1", rows[:400])
+    for round_ in range(2):
+        stream = read_log_stream(spark, folder=topic + "/*", starting_offsets="earliest", max_per_trigger=1)
+        log.wait(stream_jobs.start_login_scan_night_rules(stream, baseline, sink, scratch + "/cp", lateness="2 minutes"))
+        if round_ == 0:
+            _write(spark, topic, "b2", rows[350:700])  # 50 records arrive again
+            _write(spark, topic, "b3", rows[700:])
+            _write(spark, topic, "b4", [record(9000, payload(200000, source="stream-end-marker"), broker_seconds=200000)])
+    log.close()
+    expected = set()
+    for rule, metric, found in (("login_bursts", "failures_5min", detect.detect_login_bursts(baseline)),
+                                ("wide_scan", "unique_ports", detect.detect_wide_scan(baseline)),
+                                ("rare_night", "baseline_events", detect.detect_rare_night_access(baseline))):
+        hits = {(rule, r["offset"], r["timestamp"], r["destination_port"], r[metric], r["threat_type"]) for r in found.collect()}
+        assert hits
+        expected |= hits
+    got = [(r["rule"], r["offset"], r["timestamp"], r["destination_port"], r["metric"], r["threat_type"])
+           for r in spark.read.parquet(sink).collect()]
+    assert len(got) == len(set(got)) and set(got) == expected
+    assert triggers.late_drops(spark, scratch + "/triggers") == 0
