@@ -3,8 +3,9 @@
 A Misra-Gries pass over the text digests (``DataFrame.stat.freqItems``) names
 the few that may hold over ``SUPPORT`` of all rows.  Exact counts confirm them,
 and the confirmed winners (at most ``1 / SUPPORT`` rows) are broadcast, so the
-copies of a very common text are settled where they are read.  All other rows
-meet in an ordinary shuffle on the digest, where no group is large.
+copies of a very common text are settled where they are read.  The other texts
+are reduced to one winner each by ordinary pre-aggregation and a shuffle on the
+digest, so the copies of a text never meet in one task.
 """
 
 from __future__ import annotations
@@ -48,21 +49,22 @@ def find_exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     doc_id stay only if no equal text has one; of rows that share both doc_id
     and text, exactly one stays.
     """
-    narrow = docs.select(F.col(doc_id).alias("doc_id"), text_digest(F.col(text)).alias("digest"))
+    narrow = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"),
+                         text_digest(F.col(text)).alias("digest"))
     digests = materialize(narrow)
     marked = digests.join(F.broadcast(frequent_winners(digests, support)), "digest", "left")
     beaten = F.col("copies").isNotNull() & ~F.col("doc_id").eqNullSafe(F.col("winner"))
     settled = marked.where(beaten).select(
         "doc_id", F.col("winner").alias("keep_id"), F.col("copies").alias("group_size"),
         F.lit(False).alias("kept"), F.col("digest").alias("text_sha256"))
-    group = Window.partitionBy("digest")
-    shuffled = marked.where(~beaten).select(
-        "doc_id",
-        F.coalesce("winner", F.min("doc_id").over(group)).alias("keep_id"),
-        F.coalesce("copies", F.count(F.lit(1)).over(group)).alias("group_size"),
-        _first_of_group().alias("kept"),
-        F.col("digest").alias("text_sha256"))
-    return settled.unionByName(shuffled)
+    others = marked.where(~beaten)
+    # One row for each text: its first document, and of rows that share that one's doc_id the first row.
+    first = others.groupBy("digest").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first"), F.count(F.lit(1)).alias("rows"))
+    decided = others.join(first, "digest").select(
+        "doc_id", F.col("first.doc_id").alias("keep_id"), F.coalesce("copies", "rows").alias("group_size"),
+        (F.col("row") == F.col("first.row")).alias("kept"), F.col("digest").alias("text_sha256"))
+    return settled.unionByName(decided)
 
 
 def drop_exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",

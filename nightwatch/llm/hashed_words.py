@@ -30,36 +30,47 @@ def _mixed(numbers: np.ndarray) -> np.ndarray:
 
 _BYTES = np.arange(256)
 _IN_WORD = (_BYTES >= 0x80) | np.isin(_BYTES, list(b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"))
-_BYTE_CODES = _mixed(np.where((_BYTES >= ord("A")) & (_BYTES <= ord("Z")), _BYTES + 32, _BYTES) + 1)
+BYTE_CODES = _mixed(_BYTES + 1)
+_CASELESS_CODES = BYTE_CODES[np.where((_BYTES >= ord("A")) & (_BYTES <= ord("Z")), _BYTES + 32, _BYTES)]
 _PLACE_FACTORS = _mixed(np.arange(1000, 1000 + _PLACES)) | np.uint64(1)
 
 
-def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word of ``texts`` in order, and the number of words of each text (null: none)."""
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all ``texts`` joined, and where each text begins in them, with the end last (null: empty)."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     _, offsets, data = texts.buffers()
+    if not len(texts) or data is None:
+        return np.empty(0, dtype=np.uint8), np.zeros(len(texts) + 1, dtype=np.int64)
     bounds = np.frombuffer(offsets, dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    if not len(texts) or bounds[0] == bounds[-1]:
+    return np.frombuffer(data, dtype=np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
+
+
+def hash_runs(letters: np.ndarray, sizes: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """Hash of each run of ``letters`` (bytes), which follow each other with ``sizes``; ``codes`` has a number for each byte."""
+    hashes, ends = np.empty(len(sizes), dtype=np.uint64), np.append(0, np.cumsum(sizes))
+    for at in range(0, len(sizes), _BLOCK):
+        own = sizes[at:at + _BLOCK]
+        begin = ends[at:at + len(own)] - ends[at]
+        block = letters[ends[at]:ends[at + len(own)]]
+        place = (np.arange(len(block)) - np.repeat(begin, own)) & (_PLACES - 1)
+        hashes[at:at + _BLOCK] = np.add.reduceat(codes[block] * _PLACE_FACTORS[place], begin)
+    return hashes
+
+
+def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word of ``texts`` in order, and the number of words of each text (null: none)."""
+    raw, bounds = text_bytes(texts)
+    if not len(raw):
         return np.empty(0, dtype=np.uint64), np.zeros(len(texts), dtype=np.int64)
-    raw = np.frombuffer(data, dtype=np.uint8)[bounds[0]:bounds[-1]]
-    bounds = bounds - bounds[0]
-    inside = np.zeros(len(raw) + 1, dtype=bool)
-    np.take(_IN_WORD, raw, out=inside[:-1])
-    begins, ends = inside[:-1].copy(), inside[:-1].copy()
-    begins[1:] &= ~inside[:-2]
-    ends &= ~inside[1:]
+    inside = _IN_WORD[raw]
+    begins, ends = inside.copy(), inside.copy()
+    begins[1:] &= ~inside[:-1]
+    ends[:-1] &= ~inside[1:]
     # Words also part where one text ends and the next begins.
     edges = bounds[(bounds > 0) & (bounds < len(raw))]
     begins[edges], ends[edges - 1] = inside[edges], inside[edges - 1]
-    starts, stops = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    hashes = np.empty(len(starts), dtype=np.uint64)
-    for at in range(0, len(starts), _BLOCK):
-        first, last = starts[at:at + _BLOCK], stops[at:at + _BLOCK]
-        sizes = last - first
-        begin = np.cumsum(sizes) - sizes
-        letters = raw[first[0]:last[-1]][inside[first[0]:last[-1]]]
-        place = (np.arange(len(letters)) - np.repeat(begin, sizes)) & (_PLACES - 1)
-        hashes[at:at + _BLOCK] = np.add.reduceat(_BYTE_CODES[letters] * _PLACE_FACTORS[place], begin)
+    starts = np.flatnonzero(begins)
+    hashes = hash_runs(raw[inside], np.flatnonzero(ends) + 1 - starts, _CASELESS_CODES)
     return hashes, np.diff(np.searchsorted(starts, bounds))
 
 

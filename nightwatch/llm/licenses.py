@@ -1,7 +1,7 @@
 """License scanning by diagonal voting.
 
-Every run of consecutive words of every document is joined, by hash, to the
-places where license templates have the same run.  Hits of one copy share the
+Every run of consecutive words of every document whose hash a license template
+has, too, is joined to the places of that run in the templates.  Hits of one copy share the
 offset between document and template (a diagonal), so counting hits per
 diagonal finds copies of any length in one pass; neighbouring diagonals are
 parts of one copy with words added or missing.
@@ -46,7 +46,7 @@ MIN_COVERAGE = 0.5
 
 
 def _grams(words: Column) -> Column:
-    """(place, run length, hash) of each run of two and of four words."""
+    """Place, run length and hash of each run of two and of four words."""
 
     def placed(size: int) -> Column:
         return F.transform(word_grams(words, size), lambda run, at: F.struct(
@@ -87,19 +87,24 @@ def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     texts have no words and no labels.
     """
     spark = docs.sparkSession
-    # Each document also sends one marker run, so that it stays in the result without any hit.
-    marker = F.struct(F.lit(-1).alias("at"), F.lit(0).alias("size"), F.lit(0).cast("bigint").alias("hash"))
+    templates = template_grams(spark).withColumnsRenamed({"size": "run_size", "hash": "run_hash"})
+    # As many hashes as the templates have words.
+    hashes = [row[0] for row in templates.select("run_hash").distinct().collect()]
     worded = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"),
                          lower_words(F.col(text)).alias("words"))
-    runs = worded.select("row", "doc_id", "words", F.explode(F.concat(F.array(marker), _grams(F.col("words")))).alias("gram"))
-    templates = template_grams(spark)
-    markers = spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) if f.name not in ("size", "hash")
-                                      else F.lit(0).cast(f.dataType).alias(f.name) for f in templates.schema])
-    known = F.broadcast(templates.union(markers).withColumnsRenamed({"size": "run_size", "hash": "run_hash"}))
+
+    def shared(words: Column) -> Column:
+        """The runs that a template may have, with their words; a text carries no others out of its row."""
+        return F.transform(F.filter(_grams(words), lambda gram: gram["hash"].isin(hashes)), lambda gram: F.struct(
+            gram["at"], gram["size"], gram["hash"], F.slice(words, gram["at"] + 1, gram["size"]).alias("words")))
+
+    found = worded.select("row", "doc_id", F.size("words").alias("n_words"), shared(F.col("words")).alias("grams"))
+    # A document without any such run stays in the result, with one row that no template meets.
+    runs = found.select("row", "doc_id", "n_words", F.explode_outer("grams").alias("gram"))
     gram = F.col("gram")
-    same = F.col("run").isNull() | (F.slice("words", gram["at"] + 1, gram["size"]) == F.col("run"))
-    hits = runs.join(known, (gram["hash"] == F.col("run_hash")) & (gram["size"] == F.col("run_size"))).where(same)
-    hits = hits.select("row", "doc_id", F.size("words").alias("n_words"), "template", "label", "whole", "runs",
+    same = (gram["hash"] == F.col("run_hash")) & (gram["size"] == F.col("run_size")) & (gram["words"] == F.col("run"))
+    hits = runs.join(F.broadcast(templates), same, "left")
+    hits = hits.select("row", "doc_id", "n_words", "template", "label", "whole", "runs",
                        "template_at", (gram["at"] - F.col("template_at")).alias("diagonal")).repartition("row")
 
     votes = hits.groupBy("row", "doc_id", "n_words", "template", "label", "whole", "runs", "diagonal").agg(

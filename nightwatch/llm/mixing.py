@@ -8,23 +8,19 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightwatch.llm.text import split_words
+from nightwatch.llm.text import let, split_words
 from nightwatch.session import materialize
 
 #: Class of every value that a target does not name, null included.
 OTHER = "other"
-ROUNDS_PER_JOB = 4
-TOLERANCE = 1e-6
-MAX_JOBS = 25
+#: Part of all tokens that the sample should have.
+SIZE = 0.6
+ROUNDS = 200
 #: Named shares that leave less than this have left nothing: the difference is rounding.
 NOTHING_LEFT = 1e-9
-#: A class that holds less than this part of its wanted share is too scarce to set the size of the sample.
-SCARCE = 0.25
-#: Part of the wanted tokens that small combinations of classes may lack, so that they do not set the size of the sample either.
-SLACK = 0.01
 
 #: Topic by the first pattern found in the text; the rest is "prose".
 TOPIC_PATTERNS = (
@@ -46,68 +42,75 @@ def _classes(column: Column, named: Mapping[str, float]) -> Column:
     return F.when(column.isin(list(named)), column).otherwise(OTHER)
 
 
-def _with_goals(cells: DataFrame, targets: Mapping[str, Mapping[str, float]]) -> DataFrame:
-    """``cells`` with ``goal_<name>``, the wanted share of each row's class; shares of the classes at hand sum to one."""
-    tokens = F.sum("tokens").over(Window.partitionBy())
-    for name, wanted in targets.items():
-        rest = 1.0 - sum(wanted.values())
-        share = {OTHER: max(0.0, rest), **wanted}
-        goal = F.create_map(*[F.lit(x) for pair in share.items() for x in pair])[F.col(name)]
-        cells = cells.withColumn("goal", goal).withColumn("once", F.col("goal") / F.count("*").over(Window.partitionBy(name)))
-        cells = cells.withColumn(f"goal_{name}", F.try_divide("goal", F.sum("once").over(Window.partitionBy()))).drop("goal", "once")
-        if OTHER not in wanted and rest < NOTHING_LEFT:
-            unnamed = F.col(name) == OTHER
-            own = F.coalesce(F.try_divide(F.sum(F.when(unnamed, F.col("tokens"))).over(Window.partitionBy()), tokens), F.lit(0.0))
-            cells = cells.withColumn(f"goal_{name}", F.when(unnamed, own).otherwise(F.col(f"goal_{name}") * (1 - own)))
-    return cells
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
-def _too_scarce(cells: DataFrame, targets: Mapping[str, Mapping[str, float]]) -> Column:
-    """Whether a row of ``cells`` is of a class too scarce for its target.
+def _goals(held: Column, wanted: Mapping[str, float], size: Column) -> Column:
+    """Tokens that each class should have in a sample of ``size`` tokens, the named ones first, "other" last.
 
-    The scarcest class is set aside first and the rest judged anew, as it then
-    has other shares.
+    ``held`` has the tokens of the same classes.  A class cannot give more than it
+    holds; what it lacks is shared out among the others by their shares, so a
+    class that is nearly empty changes the sample by no more than its own tokens.
     """
-    scarce = F.lit(False)
-    while True:
-        filled = []
-        for name in targets:
-            held = F.try_divide(F.sum("tokens").over(Window.partitionBy(name)), F.sum("tokens").over(Window.partitionBy()))
-            filled.append(F.when(F.col(f"goal_{name}") > 0, F.struct(
-                (held / F.col(f"goal_{name}")).alias("filled"), F.lit(name).alias("name"), F.col(name).alias("class"))))
-        judged = _with_goals(cells.where(~scarce), targets).select(F.array_min(F.array(*filled)).alias("least"))
-        least = judged.agg(F.min("least")).first()[0]
-        if least is None or least["filled"] is None or least["filled"] >= SCARCE:
-            return scarce
-        scarce = scarce | (F.col(least["name"]) == least["class"])
-
-
-def rake(cells: DataFrame, targets: Mapping[str, Mapping[str, float]], tolerance: float = TOLERANCE) -> DataFrame:
-    """``cells`` (one column per key of ``targets``, and ``tokens``) with ``weight``, the factor on its tokens.
-
-    Weighted token shares meet every target.  A value the target does not name
-    is of class "other", which gets what the named shares leave, or keeps the
-    share it has if they leave nothing.  Classes without tokens are left out and
-    the others scaled up.  Targets that no weights can meet together end after a
-    fixed number of rounds, at the closest fit reached.
+    rest = max(0.0, 1.0 - sum(wanted.values()))
+    own = F.try_divide(held[len(wanted)], _total(held)) if rest < NOTHING_LEFT else F.lit(rest)
+    named = (1 - own) / max(sum(wanted.values()), NOTHING_LEFT)
+    shares = F.array(*[F.lit(float(share)) * named for share in wanted.values()], own)
+
+    def filled(classes: Column) -> Column:
+        def level(last: Column) -> Column:
+            # The level at which all classes that run out before this one give everything.
+            before = F.filter(classes, lambda c: c["full"] < last["full"])
+            open_ = F.filter(classes, lambda c: c["full"] >= last["full"])
+            return F.try_divide(size - _total(F.transform(before, lambda c: c["held"])), _total(F.transform(open_, lambda c: c["share"])))
+
+        levels = F.transform(classes, lambda c: let(level(c), lambda at: F.when(at <= c["full"], at)))
+        return let(F.array_max(levels), lambda at: F.transform(classes, lambda c: F.coalesce(
+            F.least(c["held"], at * c["share"]), c["held"])))
+
+    return let(F.zip_with(held, shares, lambda h, share: F.struct(
+        h.alias("held"), share.alias("share"), F.coalesce(F.try_divide(h, share), F.lit(float("inf"))).alias("full"))), filled)
+
+
+def rake(cells: DataFrame, targets: Mapping[str, Mapping[str, float]], size: float = SIZE) -> DataFrame:
+    """``cells`` (one column per key of ``targets``, and ``tokens``) with ``probability``, the part of its tokens to keep.
+
+    Iterative proportional fitting scales the cells until the kept tokens have
+    the target shares in every key and are ``size`` of all tokens.  No cell
+    passes what it holds: the others of its class make up for it as far as they
+    can.  A value that a target does not name is of class "other", which gets
+    what the named shares leave, or keeps the share it has if they leave
+    nothing.  The cells, as few as the targets name, are fitted as one array.
     """
-    fitted = cells.withColumn("mass", F.try_divide("tokens", F.sum("tokens").over(Window.partitionBy())))
-    fitted = _with_goals(fitted, targets)
-    fitted = materialize(fitted.coalesce(1))
-    for _ in range(MAX_JOBS):
-        for _ in range(ROUNDS_PER_JOB):
-            for name in targets:
-                fitted = fitted.withColumn("held", F.sum("mass").over(Window.partitionBy(name)))
-                off = F.abs(F.col("held") - F.col(f"goal_{name}"))
-                fitted = fitted.withColumn(f"off_{name}", off).withColumn(
-                    "mass", F.when(F.col("held") > 0, F.col("mass") * F.col(f"goal_{name}") / F.col("held")).otherwise(0.0))
-        fitted = materialize(fitted.coalesce(1))
-        worst = fitted.agg(F.max(F.greatest(F.lit(0.0), *[F.col(f"off_{name}") for name in targets]))).first()[0]
-        if worst is None or worst <= tolerance:
-            break
-    total = F.sum("tokens").over(Window.partitionBy())
-    return fitted.withColumn("weight", F.when(F.col("tokens") > 0, F.col("mass") * total / F.col("tokens")).otherwise(0.0)).select(
-        *targets, "tokens", "weight")
+    names = list(targets)
+    classes = {name: [*targets[name], OTHER] for name in names}
+    places = [(F.array_position(F.array(*map(F.lit, classes[name])), F.col(name)) - 1).cast("int").alias(name) for name in names]
+    listed = cells.select(F.struct(*places, F.col("tokens").cast("double").alias("tokens")).alias("cell"), F.struct(*names).alias("class"))
+    one = listed.agg(F.array_sort(F.collect_list(F.struct("cell", "class"))).alias("listed"))
+    one = one.select("listed", F.transform("listed", lambda own: own["cell"]).alias("cells"))
+
+    def held(kept: Column, name: str) -> Column:
+        """Kept tokens of each class of ``name``."""
+        return F.transform(F.sequence(F.lit(0), F.lit(len(classes[name]) - 1)), lambda place: _total(
+            F.zip_with("cells", kept, lambda cell, tokens: F.when(cell[name] == place, tokens).otherwise(0.0))))
+
+    everything = F.transform("cells", lambda cell: cell["tokens"])
+    one = one.select("*", *[_goals(held(everything, name), targets[name], size * _total(everything)).alias(f"goal_{name}") for name in names])
+
+    def fitted(kept: Column, _: Column) -> Column:
+        for name in names:
+            def scaled(now: Column, kept: Column = kept, name: str = name) -> Column:
+                return F.zip_with("cells", kept, lambda cell, tokens: F.least(cell["tokens"], F.coalesce(
+                    tokens * F.try_divide(F.col(f"goal_{name}")[cell[name]], now[cell[name]]), F.lit(0.0))))
+
+            kept = let(held(kept, name), scaled)
+        return kept
+
+    one = one.withColumn("kept", F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), everything, fitted))
+    return one.select(F.explode(F.arrays_zip("listed", "kept")).alias("own")).select(
+        "own.listed.class.*", F.col("own.listed.cell.tokens").cast("long").alias("tokens"),
+        F.coalesce(F.try_divide("own.kept", "own.listed.cell.tokens"), F.lit(1.0)).alias("probability"))
 
 
 def _with_cells(docs: DataFrame, targets: Mapping[str, Mapping[str, float]], seed: int, doc_id: str, text: str,
@@ -120,37 +123,31 @@ def _with_cells(docs: DataFrame, targets: Mapping[str, Mapping[str, float]], see
         F.size(split_words(F.col(text))).cast("long").alias("n_tokens"), draw.alias("draw"))
 
 
-def _with_chances(celled: DataFrame, targets: Mapping[str, Mapping[str, float]]) -> DataFrame:
+def _with_chances(celled: DataFrame, targets: Mapping[str, Mapping[str, float]], size: float) -> DataFrame:
     # One row for each combination of named classes: bounded by the targets.
-    cells = materialize(celled.groupBy(*targets).agg(F.sum("n_tokens").alias("tokens")).coalesce(1))
-    scarce, everything = _too_scarce(cells, targets), Window.partitionBy()
-    weights = rake(cells.where(~scarce), targets).unionByName(cells.where(scarce).withColumn("weight", F.lit(None).cast("double")))
-    mass = F.col("tokens") * F.col("weight")
-    weights = weights.withColumn("heavier", F.sum(mass).over(Window.orderBy(F.desc("weight"))))
-    counts = F.col("heavier") > SLACK * F.sum(mass).over(everything)
-    weights = weights.withColumn("full", F.max(F.when(counts, F.col("weight"))).over(everything)).withColumn(
-        "weight", F.coalesce("weight", "full")).withColumn("probability", F.least(F.lit(1.0), F.col("weight") / F.col("full")))
-    return celled.join(F.broadcast(materialize(weights.drop("tokens", "heavier", "full"))), list(targets)).withColumn(
-        "sampled", F.col("draw") < F.coalesce("probability", F.lit(0.0)))
-
-
-def mix_documents(docs: DataFrame, targets: Mapping[str, Mapping[str, float]], seed: int = 0, doc_id: str = "doc_id",
-                  text: str = "text", topic: Column | None = None) -> DataFrame:
+    cells = celled.groupBy(*targets).agg(F.sum("n_tokens").alias("tokens"))
+    chances = materialize(rake(cells, targets, size).drop("tokens"))
+    return celled.join(F.broadcast(chances), list(targets)).withColumn("sampled", F.col("draw") < F.col("probability"))
+
+
+def mix_documents(docs: DataFrame, targets: Mapping[str, Mapping[str, float]], size: float = SIZE, seed: int = 0,
+                  doc_id: str = "doc_id", text: str = "text", topic: Column | None = None) -> DataFrame:
     """Every row's calibrated sampling chance: doc_id, source, lang, topic, n_tokens, weight, probability, sampled.
 
-    ``targets`` maps source, lang and topic to wanted token shares.  The chance
-    is the raked weight over the largest weight, so the sample is as large as it
-    can be without repeats.  Documents of a class too scarce for its target are
-    all kept, and the other classes are raked among themselves; the largest
-    weight leaves out combinations of classes with next to no tokens.  So a few
-    documents never lower the chances of all others.  The draw hashes the doc_id (the text, where there
-    is none): reruns, and repeated rows, decide alike.
+    ``targets`` maps source, lang and topic to wanted token shares; ``size`` is
+    the part of all tokens that the sample should have.  The chance comes from
+    ``rake``: documents of classes too scarce for their share are all kept, and a
+    few documents more or less never change the chances of the others by much.
+    ``weight`` is the chance over ``size``: above 1 for what the mixture favours.
+    The draw hashes the doc_id (the text, where there is none): reruns, and
+    repeated rows, decide alike.
     """
     narrow = materialize(_with_cells(docs, targets, seed, doc_id, text, topic).drop("document"))
-    return _with_chances(narrow, targets).select("doc_id", *targets, "n_tokens", "weight", "probability", "sampled")
+    return _with_chances(narrow, targets, size).select(
+        "doc_id", *targets, "n_tokens", (F.col("probability") / size).alias("weight"), "probability", "sampled")
 
 
-def sample_mixture(docs: DataFrame, targets: Mapping[str, Mapping[str, float]], seed: int = 0, doc_id: str = "doc_id",
-                   text: str = "text", topic: Column | None = None) -> DataFrame:
+def sample_mixture(docs: DataFrame, targets: Mapping[str, Mapping[str, float]], size: float = SIZE, seed: int = 0,
+                   doc_id: str = "doc_id", text: str = "text", topic: Column | None = None) -> DataFrame:
     """The rows of ``docs`` that ``mix_documents`` samples."""
-    return _with_chances(_with_cells(docs, targets, seed, doc_id, text, topic), targets).where("sampled").select("document.*")
+    return _with_chances(_with_cells(docs, targets, seed, doc_id, text, topic), targets, size).where("sampled").select("document.*")

@@ -89,7 +89,7 @@ class FactorisationMachine:
 
 
 def _narrow(docs: DataFrame, text: str) -> DataFrame:
-    n_chars = F.col("n_chars").cast("bigint") if "n_chars" in docs.columns else F.lit(None).cast("bigint")
+    n_chars = F.col("n_chars").try_cast("bigint") if "n_chars" in docs.columns else F.lit(None).cast("bigint")
     return docs.select("doc_id", F.col(text).alias("text"), n_chars.alias("n_chars"))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from nightwatch.llm.text import let, split_words, word_grams
 
-#: Common function words of English, French, German and Spanish.
+#: Common function words of the languages in ``LISTED_LANGUAGES``.
 STOP_WORDS = (
     "the and of to in is it that for on with as was be by this from or an are at not "
     "le la les de des du et un une est que qui dans pour par sur au elle il ne pas "
@@ -15,6 +15,9 @@ STOP_WORDS = (
     "el los las y en una por con para se del al lo su como más"
 ).split()
 
+#: Texts said to be in any other language are not judged by their stop words.
+LISTED_LANGUAGES = ("en", "fr", "de", "es")
+
 #: (measure, smallest allowed, largest allowed); None leaves a side open.  Ratios are per word or per line.
 THRESHOLDS = (
     ("mean_word_chars", 2.0, 16.0),
@@ -110,22 +113,28 @@ def within(measures: Column, thresholds=THRESHOLDS) -> Column:
     return passed
 
 
-def judge_quality(docs: DataFrame, text: str = "text", thresholds=THRESHOLDS) -> DataFrame:
+def judge_quality(docs: DataFrame, text: str = "text", thresholds=THRESHOLDS, lang: str | None = None) -> DataFrame:
     """``docs`` with ``measures``, ``base_failed`` and ``kept``.
 
     ``base_failed`` marks texts of fewer than 20 words, and texts where more
     than 30 % of the words lie in repeated eight-word runs; ``kept`` is true for
     the others if every measure lies within ``thresholds``.  Null and empty
-    texts have no words, so they fail.
+    texts have no words, so they fail.  ``lang`` names a column with the texts'
+    languages: those without a list of stop words skip that one threshold.
     """
     m = F.col("measures")
     failed = (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEAT_PERCENT * m["n_words"])
     judged = text_measures(docs, text).withColumn("base_failed", failed)
-    return judged.withColumn("kept", ~F.col("base_failed") & within(m, thresholds))
+    passed = within(m, thresholds)
+    if lang is not None:
+        unlisted = F.coalesce(~F.lower(F.col(lang)).isin(*LISTED_LANGUAGES), F.lit(False))
+        passed = passed | (unlisted & within(m, [rule for rule in thresholds if rule[0] != "stop_word_ratio"]))
+    return judged.withColumn("kept", ~F.col("base_failed") & passed)
 
 
-def keep_good_documents(docs: DataFrame, text: str = "text", thresholds=THRESHOLDS) -> DataFrame:
+def keep_good_documents(docs: DataFrame, text: str = "text", thresholds=THRESHOLDS, lang: str | None = None) -> DataFrame:
     """The rows of ``docs`` whose text passes the rules, with their own columns only."""
     own = docs.select(F.struct("*").alias("document"))
-    judged = judge_quality(own.withColumn("text", F.col("document")[text]), "text", thresholds)
+    language = F.lit(None).cast("string") if lang is None else F.col("document")[lang]
+    judged = judge_quality(own.select("document", F.col("document")[text].alias("text"), language.alias("lang")), "text", thresholds, "lang")
     return judged.where("kept").select("document.*")

@@ -55,8 +55,10 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Measures and verdict of the quality rules for every document."""
-    judged = quality_rules.judge_quality(read_table(spark, folder, "documents").select("doc_id", "text"))
-    return judged.select("doc_id", "measures.*", "base_failed", "kept")
+    judged = quality_rules.judge_quality(read_table(spark, folder, "documents").select("doc_id", "text", "lang"), lang="lang")
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *[f"measures.{name}" for name in counts], "base_failed", "kept",
+                         F.col("measures").dropFields(*counts).alias("ratios")).select("*", "ratios.*").drop("ratios")
 
 
 def license_labels(spark: SparkSession, folder: str) -> DataFrame:

@@ -40,18 +40,31 @@ def canonical_url(url: Column) -> Column:
                     F.regexp_replace(query, "[?&]$", ""))
 
 
+def absolute_url(link: Column, page: Column) -> Column:
+    """The address that ``link`` means on ``page``; null for an empty link, a place on the page or another scheme such as mail."""
+    site = F.regexp_extract(page, "(?s)^.*?://[^/?#]*", 0)
+    folder = F.regexp_extract(url_path(page), "(?s)^.*/", 0)
+    beside = F.concat(site, F.when(folder == "", "/").otherwise(folder), F.regexp_replace(link, "^(\\./)+", ""))
+    return (F.when(link.contains("://"), link)
+            .when((link == "") | link.rlike("^(#|[A-Za-z][A-Za-z0-9+.-]*:)"), None)
+            .when(link.startswith("//"), F.concat(F.regexp_extract(page, "^[^/]*:", 0), link))
+            .when(link.startswith("/"), F.concat(site, link))
+            .otherwise(F.regexp_replace(beside, "(?<=[^:/])/[^/]+/\\.\\./", "/")))
+
+
 def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """Edges ``from``, ``to``: each page's address to its canonical form, and to the targets its HTML names.
+    """Edges ``from``, ``to``: each page's address and the targets its HTML names, each also to its canonical form.
 
-    The targets are those of a canonical link and of a refresh redirect; one
-    that starts with a slash belongs to the page's own host.
+    The targets are those of a canonical link and of a refresh redirect, resolved against the page's address.
     """
     own = F.col(url)
-    page = F.regexp_extract(own, "(?s)^.*?://[^/?#]*", 0)
-    tags = [F.regexp_extract(F.col(html), tag, 1) for tag in (CANONICAL_TAG, REFRESH_TAG)]
-    named = [F.when(tag.startswith("/"), F.concat(page, tag)).when(tag.contains("://"), tag) for tag in tags]
-    edges = pages.select(own.alias("from"), F.explode(F.array(canonical_url(own), *named)).alias("to"))
-    return edges.where((F.col("from") != F.col("to")) & F.col("from").contains("://"))
+    targets = [absolute_url(F.regexp_extract(F.col(html), tag, 1), own) for tag in (CANONICAL_TAG, REFRESH_TAG)]
+    named = pages.where(own.contains("://")).select(own.alias("from"), F.array_compact(F.array(*targets)).alias("targets"))
+    edges = named.select("from", F.explode(F.concat(
+        F.array(F.struct("from", canonical_url(F.col("from")).alias("to"))),
+        F.transform("targets", lambda target: F.struct(F.col("from").alias("from"), target.alias("to"))),
+        F.transform("targets", lambda target: F.struct(target.alias("from"), canonical_url(target).alias("to"))))).alias("edge"))
+    return edges.select("edge.*").where("`from` != `to`")
 
 
 def with_rule(rows: DataFrame, rules: Iterable[tuple[str, str]], url: str = "url") -> DataFrame:

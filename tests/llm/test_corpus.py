@@ -158,39 +158,68 @@ def test_mixture_meets_targets(spark, docs, empty):
     frame = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
     targets = {"source": {"src0": 0.4}, "lang": {"en": 0.5, "fr": 0.5}, "topic": {}}
     mixed = mixing.mix_documents(frame, targets).toPandas()
-    mass = mixed.n_tokens * mixed.weight
+    mass = mixed.n_tokens * mixed.probability
     assert abs(mass[mixed.source == "src0"].sum() / mass.sum() - 0.4) < 1e-4
     assert abs(mass[mixed.lang == "fr"].sum() / mass.sum() - 0.5) < 1e-4
-    assert abs(mixed[mixed.sampled].lang.eq("fr").mean() - 0.5) < 0.05 and mixed.probability.max() == 1
+    assert abs(mass.sum() / mixed.n_tokens.sum() - mixing.SIZE) < 1e-4 and mixed.probability.max() <= 1
+    assert abs(mixed[mixed.sampled].lang.eq("fr").mean() - 0.5) < 0.05
     assert mixing.mix_documents(docs, targets).count() == docs.count() and mixing.mix_documents(empty, targets).count() == 0
 
 
 MIX = "doc_id bigint, text string, lang string, source string"
 
 
-def test_one_scarce_document_does_not_shrink_the_mixture(spark):
-    plain = [(i, "one two three", "en" if i % 3 else "fr", f"src{i % 4}") for i in range(4000)]
-    targets = {"source": {"src0": 0.4}, "lang": {"en": 0.5, "fr": 0.5}, "topic": {"tables": 0.025}}
-    alone = mixing.mix_documents(spark.createDataFrame(plain, MIX), targets).toPandas()
-    table = (4000, "| a | b | c |", "en", "src1")
-    mixed = mixing.mix_documents(spark.createDataFrame([*plain, table], MIX), targets).toPandas().set_index("doc_id")
-    assert mixed.topic[4000] == "tables" and mixed.probability[4000] == 1 and mixed.sampled[4000]
-    assert abs(mixed.probability[:3999].mean() - alone.probability.mean()) < 1e-3
-
-
-def test_one_document_of_two_wanted_classes_does_not_shrink_the_mixture(spark):
-    plain = [(i, "one two three", "fr" if i % 3 == 0 else "en", "src0" if i % 3 == 1 else "src1") for i in range(3000)]
-    targets = {"source": {"src0": 0.45}, "lang": {"fr": 0.45}, "topic": {}}
-    alone = mixing.mix_documents(spark.createDataFrame(plain, MIX), targets).toPandas()
-    mixed = mixing.mix_documents(spark.createDataFrame([*plain, (3000, "one two", "fr", "src0")], MIX), targets).toPandas()
-    assert mixed.probability.max() == 1 and abs(mixed.probability.mean() - alone.probability.mean()) < 0.02
+def plain_raking(cells, targets, size):
+    """Kept part of each cell by plain loops; ``cells`` maps (source, lang, topic) to tokens."""
+    total, names = sum(cells.values()), list(targets)
+    goals = []
+    for at, name in enumerate(names):
+        held = {c: sum(t for key, t in cells.items() if key[at] == c) for c in [*targets[name], "other"]}
+        rest = 1 - sum(targets[name].values())
+        own = held["other"] / total if rest < 1e-9 else rest
+        shares = {**{c: x * (1 - own) / sum(targets[name].values()) for c, x in targets[name].items()}, "other": own}
+        low, high = 0.0, 1e12
+        for _ in range(200):
+            middle = (low + high) / 2
+            low, high = (middle, high) if sum(min(held[c], middle * shares[c]) for c in held) < size * total else (low, middle)
+        goals.append({c: min(held[c], high * shares[c]) for c in held})
+    kept = dict(cells)
+    for _ in range(mixing.ROUNDS):
+        for at, goal in enumerate(goals):
+            now = {c: sum(t for key, t in kept.items() if key[at] == c) for c in goal}
+            kept = {key: min(cells[key], t * goal[key[at]] / now[key[at]] if now[key[at]] else 0) for key, t in kept.items()}
+    return {key: kept[key] / t for key, t in cells.items()}
+
+
+def test_raking_equals_plain_loops(spark):
+    targets = {"source": {"a": 0.2, "b": 0.3}, "lang": {"en": 0.6, "fr": 0.4}, "topic": {"tables": 0.1}}
+    draw = np.random.default_rng(4)
+    cells = {(s, lang, t): int(draw.integers(1, 1000)) for s in ("a", "b", "other") for lang in ("en", "fr", "other")
+             for t in ("tables", "other") if draw.random() < 0.8}
+    frame = spark.createDataFrame([(*key, t) for key, t in cells.items()], "source string, lang string, topic string, tokens bigint")
+    for size in (0.2, 0.6, 1.0):
+        expected = plain_raking(cells, targets, size)
+        for row in mixing.rake(frame, targets, size).collect():
+            assert abs(row["probability"] - expected[row["source"], row["lang"], row["topic"]]) < 1e-6
+
+
+def test_documents_of_a_scarce_class_change_the_mixture_gradually(spark):
+    counts = [0, 1, 20, 40, 48, 49, 50, 51, 52, 60, 100, 200, 300]
+    targets, shares = {"source": {}, "lang": {"en": 0.9, "fr": 0.1}, "topic": {}}, []
+    for french in counts:
+        cells = [("other", "en", "other", 3 * (2000 - french)), ("other", "fr", "other", 3 * french)]
+        kept = {r["lang"]: r["probability"] for r in mixing.rake(
+            spark.createDataFrame(cells, "source string, lang string, topic string, tokens bigint"), targets).collect()}
+        shares.append(kept["en"])
+        assert french > 120 or kept["fr"] == 1
+    assert all(abs(b - a) <= 0.01 * max(1, (m - n) / 10) for a, b, n, m in zip(shares, shares[1:], counts, counts[1:]))
 
 
 def test_unnamed_languages_stay_in_the_mixture(spark):
     rows = [(i, "one two three", ("en", "fr", "zh", None)[i % 4], "src1") for i in range(2000)]
     frame = spark.createDataFrame(rows, MIX)
     mixed = mixing.mix_documents(frame, {"source": {}, "lang": {"en": 0.7, "fr": 0.3}, "topic": {}}).toPandas()
-    mass = mixed.n_tokens * mixed.weight
+    mass = mixed.n_tokens * mixed.probability
     shares = mass.groupby(mixed.lang).sum() / mass.sum()
     assert abs(shares["other"] - 0.5) < 1e-4 and abs(shares["en"] - 0.35) < 1e-4
     assert sum(MIXTURE["lang"].values()) < 0.99
@@ -243,3 +272,67 @@ def test_encoding_round_trip(spark, docs, empty):
     words = pieces.frequent_words(docs, limit=300)
     assert all(row["ids"] == pieces.best_path(row["word"], table) for row in pieces.encode_words(words, table).collect())
     assert pieces.encode_documents(empty, table).count() == 0
+
+
+def test_other_languages_are_not_judged_by_stop_words(spark):
+    # Made-up prose without any listed stop word.
+    text = " ".join(f"zdanie{i} o{i} rzece{i % 9}" for i in range(20))
+    frame = spark.createDataFrame([(i, text, lang) for i, lang in enumerate(("pl", "en", None))], "doc_id int, text string, lang string")
+    assert [r["doc_id"] for r in quality_rules.keep_good_documents(frame, lang="lang").collect()] == [0]
+    assert quality_rules.keep_good_documents(frame).count() == 0
+
+
+def plain_scan(text):
+    """License phrases and notices of a text, by comparing every run of words with every place of each template."""
+    words = [w for w in re.split(licenses.SEPARATORS, (text or "").lower()) if w]
+    places, labels, base, best = [], set(), set(), 0.0
+    for phrase, label in licenses.PHRASES.items():
+        own = phrase.split()
+        found = [at for at in range(len(words)) if words[at:at + len(own)] == own]
+        places += found
+        if found:
+            base.add(label)
+            best = 1.0
+    for label, notice in licenses.NOTICES.items():
+        own, size = notice.split(), licenses.NOTICE_GRAM
+        seen = {}
+        for at in range(len(words) - size + 1):
+            for start in range(len(own) - size + 1):
+                if words[at:at + size] == own[start:start + size]:
+                    seen.setdefault(at - start, set()).add(start)
+        copy, last = set(), None
+        for diagonal in [*sorted(seen), None]:
+            if diagonal is None or (last is not None and diagonal - last > licenses.MAX_SHIFT):
+                coverage = len(copy) / (len(own) - size + 1)
+                if coverage >= licenses.MIN_COVERAGE:
+                    labels.add(label)
+                    best = max(best, coverage)
+                copy = set()
+            if diagonal is not None:
+                copy, last = copy | seen[diagonal], diagonal
+    return len(words), len(places), min(places, default=None), max(places, default=None), ",".join(sorted(base)), ",".join(sorted(base | labels)), best
+
+
+def test_licenses_equal_plain_scan(spark):
+    draw = np.random.default_rng(6)
+    templates, texts = [*licenses.PHRASES, *licenses.NOTICES.values()], [None, "", "MIT", "mit LICENSE " * 50]
+    for _ in range(40):  # made-up texts: parts of templates with words left out and added
+        parts = [[w for w in draw.choice(templates).split() if draw.random() < 0.95] for _ in range(3)]
+        texts.append(" ".join(w for part in parts for w in [*part, "and"] if draw.random() < 0.98))
+    found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    assert len(found) == len(texts)
+    for row in found:
+        expected = plain_scan(texts[row["doc_id"]])
+        assert tuple(row)[1:7] == expected[:6] and abs(row["score"] - expected[6]) < 1e-9
+
+
+@pytest.mark.parametrize("link", ["https://www.bad.com/x/", "//bad.com/x", "HTTP://bad.com/x.html"])
+def test_links_of_any_form_pass_a_block_on(spark, link):
+    pages = [(1, "http://other.net/a/p?q=1", f'<link rel="canonical" href="{link}">'), (2, "https://bad.com/x", ""),
+             (3, "http://other.net/a/s", '<meta http-equiv="refresh" content="0; url=p?q=1">'),
+             (4, "http://other.net/b/t", '<link rel=canonical href="../a/s">'), (5, "http://other.net/b/u", '<link rel=canonical href="#top">')]
+    frame = spark.createDataFrame([(*p, "clash") for p in [*pages, pages[0]]], "page_id int, url string, html string, verdict string")
+    rows = url_filter.judge_urls(frame, [("block", "bad.com/")]).collect()
+    assert sorted((r["page_id"], r["verdict"]) for r in rows) == [
+        (1, "block"), (1, "block"), (2, "block"), (3, "block"), (4, "block"), (5, "allow")]
+    assert url_filter.judge_urls(frame.limit(0), [("block", "bad.com/")]).count() == 0
