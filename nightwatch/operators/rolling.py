@@ -77,6 +77,39 @@ def default_bucket_seconds(longest_range: int) -> int:
     return max(4 * longest_range, 60)
 
 
+def time_slices(base: DataFrame, keys: list[str], context_us: int, bucket_us: int, needed: set[str],
+                direction: str = "trailing") -> DataFrame:
+    """``base`` (with ``__ts_us``) shuffled by ``keys`` and ``__bucket``, a time slice of ``bucket_us``.
+
+    Each row also goes, as ``__context``, to every later (trailing) or earlier
+    (leading) bucket whose rows can reach it within ``context_us``.  Context rows
+    carry only the ``needed`` columns.
+    """
+    base = base.withColumn(_BUCKET, F.floor(F.col(_TS) / F.lit(bucket_us)).cast("bigint"))
+    into_bucket = F.col(_TS) - F.col(_BUCKET) * F.lit(bucket_us)
+    reach = -(-context_us // bucket_us)
+    options = [F.lit(0)]
+    for j in range(1, reach + 1):
+        if direction == "trailing":
+            needed_by = into_bucket >= F.lit(j * bucket_us - context_us)
+            options.append(F.when(needed_by, F.lit(j)))
+        else:
+            needed_by = into_bucket < F.lit(context_us - (j - 1) * bucket_us)
+            options.append(F.when(needed_by, F.lit(-j)))
+    shifts = F.array_compact(F.array(*options))
+    doubled = base.select("*", F.explode(shifts).alias("__shift"))
+    is_context = F.col("__shift") != 0
+    projected = [
+        F.col(c) if c in needed or c == _TS else F.when(~is_context, F.col(c)).alias(c)
+        for c in base.columns
+        if c != _BUCKET
+    ]
+    rows = doubled.select(
+        *projected, (F.col(_BUCKET) + F.col("__shift")).alias(_BUCKET), is_context.alias(_CONTEXT)
+    )
+    return rows.repartition(*[F.col(c) for c in [*keys, _BUCKET]])
+
+
 def rolling_metrics(
     df: DataFrame,
     keys: list[str],
@@ -116,33 +149,8 @@ def rolling_metrics(
             base = base.withColumn(name, F.coalesce(m.when, F.lit(False)).cast("int"))
             conditions[m.name] = name
             needed.add(name)
-    base = base.withColumn(_BUCKET, F.floor(F.col(_TS) / F.lit(bucket_us)).cast("bigint"))
-
-    # One pass: each row also goes, as context, to every later (trailing) or
-    # earlier (leading) bucket whose rows can reach it within ``W``.
-    into_bucket = F.col(_TS) - F.col(_BUCKET) * F.lit(bucket_us)
-    reach = -(-context_us // bucket_us)
-    options = [F.lit(0)]
-    for j in range(1, reach + 1):
-        if direction == "trailing":
-            needed_by = into_bucket >= F.lit(j * bucket_us - context_us)
-            options.append(F.when(needed_by, F.lit(j)))
-        else:
-            needed_by = into_bucket < F.lit(context_us - (j - 1) * bucket_us)
-            options.append(F.when(needed_by, F.lit(-j)))
-    shifts = F.array_compact(F.array(*options))
-    doubled = base.select("*", F.explode(shifts).alias("__shift"))
-    is_context = F.col("__shift") != 0
-    projected = [
-        F.col(c) if c in needed or c == _TS else F.when(~is_context, F.col(c)).alias(c)
-        for c in base.columns
-        if c != _BUCKET
-    ]
-    rows = doubled.select(
-        *projected, (F.col(_BUCKET) + F.col("__shift")).alias(_BUCKET), is_context.alias(_CONTEXT)
-    )
+    rows = time_slices(base, keys, context_us, bucket_us, needed, direction)
     part = [*keys, _BUCKET]
-    rows = rows.repartition(*[F.col(c) for c in part])
 
     if dedupe_by:
         order = Window.partitionBy(*part).orderBy(_TS, *dedupe_by, _CONTEXT)
