@@ -64,9 +64,12 @@ def test_retries_are_removed_within_five_seconds(spark):
         record(5, same, broker_seconds=13, key=None),
         record(6, same, broker_seconds=1, partition=1),
         record(2, same, broker_seconds=5),
+        record(1, same, broker_seconds=3599, partition=2),  # a retry of it comes in the next hour
+        record(2, same, broker_seconds=3603, partition=2),
+        record(3, same, broker_seconds=3609, partition=2),
     ]
     kept = sorted((r.partition, r.offset) for r in drop_retries(records(spark, rows)).collect())
-    assert kept == [(0, 1), (0, 3), (0, 4), (1, 6)]
+    assert kept == [(0, 1), (0, 3), (0, 4), (1, 6), (2, 1), (2, 3)]
 
 
 def test_envelope_keeps_text_as_is(spark):
