@@ -1,13 +1,16 @@
 import os
 import random
+import subprocess
+import sys
 
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from nightwatch.operators import detect, parse
 from nightwatch.schemas import RECORD_ID, THREAT_COLUMNS
 from nightwatch.sources.broker import distinct_record_stream, read_log_stream
 from nightwatch.streaming import jobs as stream_jobs
-from nightwatch.streaming import triggers
+from nightwatch.streaming import slices, triggers
 from tests.helpers import payload, record, records
 
 
@@ -163,3 +166,10 @@ def test_login_scan_night_rules_match_batch_across_restart(spark, scratch):
            for r in spark.read.parquet(sink).collect()]
     assert len(got) == len(set(got)) and set(got) == expected
     assert triggers.late_drops(spark, scratch + "/triggers") == 0
+
+
+def test_state_processor_loads_without_the_package(tmp_path):
+    sent = cloudpickle.dumps(slices.SourceEvents(10, 100, (2, 4)))
+    elsewhere = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    subprocess.run([sys.executable, "-c", "import pickle, sys; pickle.load(sys.stdin.buffer).ranges"], input=sent, cwd=tmp_path,
+                   env=elsewhere, check=True, timeout=60)
