@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightwatch.llm.training import labelled_sample
-from nightwatch.session import ship_package
+from nightwatch.session import materialize, ship_package
 
 #: Words that name a group of people; each row holds words that can stand for one another.
 IDENTITY_TERMS = (
@@ -65,23 +65,26 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(total, -30, 30))))
 
 
-def fit_toxicity(samples: list[tuple[int, np.ndarray, np.ndarray]], penalty: float = 1.0, rounds: int = 300,
+def telling_features(featured: DataFrame) -> list[int]:
+    """The at most ``FEATURES`` features of ``featured`` (label, own) that go most clearly with label 1, in order."""
+    texts = dict(featured.groupBy("label").count().collect())
+    toxic, clean = F.count(F.when(F.col("label") == 1, 1)), F.count(F.when(F.col("label") != 1, 1))
+    counted = featured.select("label", F.explode("own").alias("feature")).groupBy("feature").agg(toxic.alias("toxic"), clean.alias("clean"))
+    odds = F.log((F.col("toxic") + 0.5) / (texts.get(1, 0) + 1)) - F.log((F.col("clean") + 0.5) / (texts.get(0, 0) + 1))
+    strong = counted.where(F.col("toxic") + F.col("clean") >= MIN_DOCUMENTS).withColumn("strength", odds * F.sqrt("toxic"))
+    return sorted(row.feature for row in strong.where("strength > 0").orderBy(F.desc("strength"), "feature").limit(FEATURES).collect())
+
+
+def fit_toxicity(samples: list[tuple[int, np.ndarray, np.ndarray]], features: list[int], penalty: float = 1.0, rounds: int = 300,
                  shrink: float = 1e-3) -> ToxicityModel:
-    """Fit on (label, features, features with groups swapped) of each text.
+    """Fit weights of ``features`` (in order) on (label, features, features with groups swapped) of each text.
 
     Only features that speak for toxicity carry weight, so that plain words
     around an insult cannot hide it, however long the text is.
     """
-    y = np.array([label for label, _, _ in samples], dtype=np.float64)
+    y, kept = np.array([label for label, _, _ in samples], dtype=np.float64), np.array(features, dtype=np.int64)
     if not len(y) or y.min() == y.max():
         return ToxicityModel({}, 4.0 if len(y) and y[0] else -4.0)
-    ids, at = np.unique(np.concatenate([f for _, f, _ in samples]), return_inverse=True)
-    row = np.repeat(np.arange(len(y)), [len(f) for _, f, _ in samples])
-    toxic, clean = (np.bincount(at, weights=(y == k)[row], minlength=len(ids)) for k in (1, 0))
-    odds = np.log((toxic + 0.5) / (y.sum() + 1)) - np.log((clean + 0.5) / ((1 - y).sum() + 1))
-    strength = np.where(toxic + clean >= MIN_DOCUMENTS, odds * np.sqrt(toxic), 0)
-    chosen = np.sort(np.argsort(-strength, kind="stable")[:FEATURES])
-    kept = ids[chosen[strength[chosen] > 0]]
 
     def matrix(which: int) -> np.ndarray:
         found = np.concatenate([sample[which] for sample in samples])
@@ -110,7 +113,7 @@ def fit_toxicity(samples: list[tuple[int, np.ndarray, np.ndarray]], penalty: flo
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", text: str = "text",
                    limit: int = TRAINING_ROWS) -> ToxicityModel:
-    """Fit on at most ``limit`` labelled documents; only their feature hashes reach the driver."""
+    """Fit on at most ``limit`` labelled documents, of which only the telling features reach the driver."""
     ship_package(docs.sparkSession)
     sample = labelled_sample(docs.select("doc_id", F.col(text).alias("text")), labels, label, limit)
 
@@ -122,11 +125,13 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", tex
             yield pa.RecordBatch.from_arrays(
                 [batch.column("label"), *[pa.array(c, pa.list_(pa.int64())) for c in columns]], ["label", "own", "swapped"])
 
-    found = sample.mapInArrow(featured, "label int, own array<bigint>, swapped array<bigint>").toArrow()
+    hashed = materialize(sample.mapInArrow(featured, "label int, own array<bigint>, swapped array<bigint>"))
+    features = telling_features(hashed)
+    found = hashed.select("label", *[F.filter(side, lambda own: own.isin(features)).alias(side) for side in ("own", "swapped")]).toArrow()
     sides = [found.column(name).combine_chunks() for name in ("own", "swapped")]
     rows = [(y, *[np.asarray(side[i].values, dtype=np.int64) for side in sides])
             for i, y in enumerate(found.column("label").to_pylist())]
-    return fit_toxicity(rows)
+    return fit_toxicity(rows, features)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
