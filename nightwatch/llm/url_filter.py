@@ -19,6 +19,8 @@ CANONICAL_TAG = "(?is)<link\\b(?=[^>]*\\brel\\s*=\\s*[\"']?canonical)[^>]*\\bhre
 REFRESH_TAG = "(?is)<meta\\b(?=[^>]*\\bhttp-equiv\\s*=\\s*[\"']?refresh)[^>]*\\burl\\s*=\\s*[\"']?([^\"'\\s>]+)"
 #: Query parameters that track a visit and do not choose the page.
 TRACKING = "(?<=[?&])(utm_[a-z]+|ref|fbclid|gclid)=[^&#]*&?"
+#: Rules that are sent to every task; longer lists are joined by a shuffle on the host.
+BROADCAST_RULES = 100_000
 
 
 def url_host(url: Column) -> Column:
@@ -73,8 +75,7 @@ def with_rule(rows: DataFrame, rules: Iterable[tuple[str, str]], url: str = "url
     ``rules`` are (verdict, "host/path start") pairs held by the caller.  A rule
     fits its host and all subdomains if the path starts with the rule's; the
     longest rule wins, of equally long ones "allow".  Rules join by host, at
-    each depth of subdomain that a rule has, and are broadcast: they are as
-    small as the caller's list.
+    each depth of subdomain that a rule has; up to ``BROADCAST_RULES`` are broadcast.
     """
     spark = rows.sparkSession
     listed = [(verdict, rule, *rule.partition("/")[::2]) for verdict, rule in rules]
@@ -88,7 +89,8 @@ def with_rule(rows: DataFrame, rules: Iterable[tuple[str, str]], url: str = "url
     for depth in sorted({host.count(".") + 1 for _, _, host, _ in listed}):
         name = f"host_rules_{depth}"
         level = by_host.select(F.col("rule_host").alias("level_host"), F.col("host_rules").alias(name))
-        judged = judged.join(F.broadcast(level), F.substring_index("host", ".", -depth) == F.col("level_host"), "left")
+        level = F.broadcast(level) if len(listed) <= BROADCAST_RULES else level
+        judged = judged.join(level, F.substring_index("host", ".", -depth) == F.col("level_host"), "left")
         judged = judged.drop("level_host")
         found.append(F.get(F.filter(F.col(name), lambda rule: F.col("path").startswith(rule["start"])), F.lit(0)))
     best = F.array_min(F.array(*found)) if found else F.lit(None).cast("struct<rule:string,verdict:string>")
