@@ -9,6 +9,8 @@ parts of one copy with words added or missing.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,17 +27,39 @@ PHRASES = {
     "mit license": "mit",
 }
 
-#: Opening words of common license notices, found also where words are added or missing.
+#: Standard sentences of common license notices, found also where words are added or missing.
 NOTICES = {
-    "mit-notice": "permission is hereby granted free of charge to any person obtaining a copy of this software and "
-                  "associated documentation files the software to deal in the software without restriction",
-    "apache-notice": "licensed under the apache license version 2 0 the license you may not use this file except in "
-                     "compliance with the license you may obtain a copy of the license at",
-    "gpl-notice": "this program is free software you can redistribute it and or modify it under the terms of the gnu "
-                  "general public license as published by the free software foundation",
-    "bsd-notice": "redistribution and use in source and binary forms with or without modification are permitted "
-                  "provided that the following conditions are met",
-    "cc-notice": "this work is licensed under a creative commons attribution 4 0 international license",
+    "mit-notice": (
+        "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
+        "documentation files the software to deal in the software without restriction",
+        "the software is provided as is without warranty of any kind express or implied including but not limited to the "
+        "warranties of merchantability fitness for a particular purpose and noninfringement",
+    ),
+    "apache-notice": (
+        "licensed under the apache license version 2 0 the license you may not use this file except in compliance with "
+        "the license you may obtain a copy of the license at",
+        "unless required by applicable law or agreed to in writing software distributed under the license is distributed "
+        "on an as is basis without warranties or conditions of any kind either express or implied",
+    ),
+    "gpl-notice": (
+        "this program is free software you can redistribute it and or modify it under the terms of the gnu general "
+        "public license as published by the free software foundation",
+        "this program is distributed in the hope that it will be useful but without any warranty without even the implied "
+        "warranty of merchantability or fitness for a particular purpose",
+    ),
+    "bsd-notice": (
+        "redistribution and use in source and binary forms with or without modification are permitted provided that the "
+        "following conditions are met",
+        "this software is provided by the copyright holders and contributors as is and any express or implied warranties "
+        "including but not limited to the implied warranties of merchantability and fitness for a particular purpose are "
+        "disclaimed",
+    ),
+    "mpl-notice": (
+        "this source code form is subject to the terms of the mozilla public license v 2 0",
+    ),
+    "cc-notice": (
+        "this work is licensed under a creative commons attribution 4 0 international license",
+    ),
 }
 
 PHRASE_GRAM, NOTICE_GRAM = 2, 4
@@ -64,10 +88,10 @@ def lower_words(text: Column) -> Column:
     return split_words(F.lower(F.regexp_replace(F.coalesce(text, F.lit("")), "[\u212a\u0130]", "\u00e9")), SEPARATORS)
 
 
-def template_grams(spark) -> DataFrame:
+def template_grams(spark, phrases: Mapping[str, str] = PHRASES, notices: Mapping[str, Iterable[str]] = NOTICES) -> DataFrame:
     """Places of the templates' word runs: template, label, whole, runs, template_at, size, hash, run."""
-    listed = [(phrase, label, True, PHRASE_GRAM) for phrase, label in PHRASES.items()]
-    listed += [(notice, label, False, NOTICE_GRAM) for label, notice in NOTICES.items()]
+    listed = [(phrase, label, True, PHRASE_GRAM) for phrase, label in phrases.items()]
+    listed += [(notice, label, False, NOTICE_GRAM) for label, own in notices.items() for notice in own]
     table = spark.createDataFrame(listed, "template string, label string, whole boolean, size int")
     words = F.split("template", " ")
     placed = table.select("*", (F.size(words) - F.col("size") + 1).alias("runs"), words.alias("own"),
@@ -77,17 +101,21 @@ def template_grams(spark) -> DataFrame:
                          F.slice("own", F.col("gram.at") + 1, F.col("size")).alias("run"))
 
 
-def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", phrases: Mapping[str, str] = PHRASES,
+                  notices: Mapping[str, Iterable[str]] = NOTICES) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_words, n_base, first_word, last_word, base_labels, labels, score.
 
-    ``n_base`` counts the places of ``PHRASES``, ``first_word`` and
+    ``phrases`` (two words or more, with their labels) count where they stand
+    whole, ``notices`` (labels with sentences of four words or more) also with
+    changes; both in lower case without punctuation.
+    ``n_base`` counts the places of phrases, ``first_word`` and
     ``last_word`` are the first and last word at which one starts; ``labels``
     adds the notices found to the phrases' labels.  ``score`` is the largest
     share of a template that the text holds: 1 for a phrase.  Null and empty
     texts have no words and no labels.
     """
     spark = docs.sparkSession
-    templates = template_grams(spark).withColumnsRenamed({"size": "run_size", "hash": "run_hash"})
+    templates = template_grams(spark, phrases, notices).withColumnsRenamed({"size": "run_size", "hash": "run_hash"})
     # As many hashes as the templates have words.
     hashes = [row[0] for row in templates.select("run_hash").distinct().collect()]
     worded = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"),

@@ -112,7 +112,7 @@ def test_license_phrases(docs, empty):
 
 
 def test_license_notice_with_changed_words(spark):
-    words = licenses.NOTICES["mit-notice"].split()
+    words = licenses.NOTICES["mit-notice"][0].split()
     text = " ".join(["intro"] + words[:12] + ["truly"] + words[12:])
     row = licenses.scan_licenses(spark.createDataFrame([(1, text)], "doc_id bigint, text string")).first()
     assert row["labels"] == "mit-notice" and row["n_base"] == 0 and 0.8 < row["score"] < 1
@@ -232,11 +232,27 @@ def test_toxicity_ignores_swapped_groups():
     # Made-up sentences: one group is mentioned only next to insults.
     texts = [(1, "those women are dreadful fools")] * 20 + [(0, "a calm day by the sea")] * 20
     rows = [(y, features(t), features(t.replace("women", "men"))) for y, t in texts]
-    plain, fair = toxicity.fit_toxicity(rows, penalty=0.0), toxicity.fit_toxicity(rows, penalty=50.0)
+    insulting = sorted(set(rows[0][1].tolist()) - set(rows[-1][1].tolist()))
+    plain, fair = (toxicity.fit_toxicity(rows, insulting, penalty) for penalty in (0.0, 50.0))
     mention = toxicity.text_words("women by the sea")
     assert fair.score(mention) < plain.score(mention) and fair.score(toxicity.text_words("dreadful fools")) > 0.7
 
 
+def test_features_that_tell_most_are_chosen(spark, monkeypatch):
+    draw = np.random.default_rng(1)
+    rows = [(int(draw.random() < 0.3), sorted({int(f) for f in draw.integers(0, 60, 12)})) for _ in range(200)]
+    strength = {}
+    for feature in range(60):
+        toxic, clean = (sum(feature in own for label, own in rows if label == k) for k in (1, 0))
+        n_toxic = sum(label for label, _ in rows)
+        odds = np.log((toxic + 0.5) / (n_toxic + 1)) - np.log((clean + 0.5) / (len(rows) - n_toxic + 1))
+        if toxic + clean >= toxicity.MIN_DOCUMENTS and odds > 0 < toxic:
+            strength[feature] = odds * np.sqrt(toxic)
+    monkeypatch.setattr(toxicity, "FEATURES", 10)
+    found = toxicity.telling_features(spark.createDataFrame(rows, "label int, own array<bigint>"))
+    assert found == sorted(sorted(strength, key=lambda f: (-strength[f], f))[:10]) and len(found) == 10
+
+
 def test_factorisation_machine_sums_all_pairs():
     model = quality_model.FactorisationMachine(6, rank=3, seed=1)
     x = np.random.default_rng(2).random((4, 6))
@@ -293,7 +309,7 @@ def plain_scan(text):
         if found:
             base.add(label)
             best = 1.0
-    for label, notice in licenses.NOTICES.items():
+    for label, notice in ((label, notice) for label, own in licenses.NOTICES.items() for notice in own):
         own, size = notice.split(), licenses.NOTICE_GRAM
         seen = {}
         for at in range(len(words) - size + 1):
@@ -315,7 +331,7 @@ def plain_scan(text):
 
 def test_licenses_equal_plain_scan(spark):
     draw = np.random.default_rng(6)
-    templates, texts = [*licenses.PHRASES, *licenses.NOTICES.values()], [None, "", "MIT", "mit LICENSE " * 50]
+    templates, texts = [*licenses.PHRASES, *(notice for own in licenses.NOTICES.values() for notice in own)], [None, "", "MIT", "mit LICENSE " * 50]
     for _ in range(40):  # made-up texts: parts of templates with words left out and added
         parts = [[w for w in draw.choice(templates).split() if draw.random() < 0.95] for _ in range(3)]
         texts.append(" ".join(w for part in parts for w in [*part, "and"] if draw.random() < 0.98))
