@@ -13,7 +13,9 @@ def test_flagship_plan_shape(spark):
     plan = _plan(threats)
     assert plan.count("Exchange") == 1
     assert "Python" not in plan and "ArrowEval" not in plan
-    assert plan.count("from_json") == 1
+    # Payloads are parsed whole once; single fields are looked up again in the same step, where their text starts like an object.
+    assert plan.count("from_json(ArrayType") == 1
+    assert sum("from_json" in line for line in plan.splitlines()) == 1
 
 
 def test_all_rules_share_one_shuffle_for_windows(spark):
