@@ -3,6 +3,8 @@ import random
 import subprocess
 import sys
 
+import pandas as pd
+import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from nightwatch.schemas import RECORD_ID, THREAT_COLUMNS
 from nightwatch.sources.broker import distinct_record_stream, read_log_stream
 from nightwatch.streaming import jobs as stream_jobs
 from nightwatch.streaming import slices, triggers
+from nightwatch.streaming import state as keyed
 from tests.helpers import payload, record, records
 
 
@@ -173,3 +176,35 @@ def test_state_processor_loads_without_the_package(tmp_path):
     elsewhere = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
     subprocess.run([sys.executable, "-c", "import pickle, sys; pickle.load(sys.stdin.buffer).ranges"], input=sent, cwd=tmp_path,
                    env=elsewhere, check=True, timeout=60)
+
+
+class _NewState:
+    exists = hasTimedOut = False
+
+    def getCurrentWatermarkMs(self):
+        return 10_000_000
+
+    def remove(self):
+        self.removed = True
+
+
+@pytest.mark.parametrize("metrics", ["classifier", "rules"])
+def test_sources_of_one_group_are_counted_apart(metrics):
+    draw = random.Random(3)
+    events = pd.DataFrame([dict.fromkeys(keyed.CARRIED_NAMES) | {
+        "source_ip": f"192.0.2.{draw.randrange(3)}", "partition": 0, "offset": at, "ts_us": draw.randrange(1200) * 1_000_000, "kafka_us": at,
+        "destination_ip": draw.choice([None, "10.0.0.1", "10.0.0.2"]), "destination_port": draw.choice([None, 22, 80, 443]),
+        "action": draw.choice([None, "DENY", "ALLOW"])} for at in range(400)])
+    state = _NewState()
+    (found,) = keyed.rolling_state_function(metrics, 300)((7,), iter([events[:250], events[200:]]), state)
+    assert state.removed and sorted(found["offset"]) == list(range(400))
+    rows = events.astype(object).where(events.notna(), None).to_dict("records")
+    for got in found.to_dict("records"):
+        own = rows[got["offset"]]
+        near = [r for r in rows if r["source_ip"] == own["source_ip"] and 0 <= own["ts_us"] - r["ts_us"] <= 300_000_000]
+        minute = [r for r in near if own["ts_us"] - r["ts_us"] <= 60_000_000]
+        denied = [r for r in near if r["action"] == "DENY"]
+        expected = {"request_count": len(near), "failed_count": len(denied)} if metrics == "classifier" else {
+            "failures_5min": sum(r["destination_ip"] == own["destination_ip"] for r in denied),
+            "unique_ports": len({r["destination_port"] for r in minute} - {None}), "requests_per_min": len(minute)}
+        assert got["source_ip"] == own["source_ip"] and {name: got[name] for name in expected} == expected
