@@ -4,6 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from nightwatch.operators import rolling
 from nightwatch.operators.rolling import Count, Distinct, rolling_metrics
 from tests.helpers import at, log_row, logs
 
@@ -92,3 +93,16 @@ def test_hot_key_is_split_over_buckets(spark):
     assert df.agg(F.max("n")).first()[0] == 121
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
+
+
+def test_large_input_gets_more_tasks(spark, scratch, monkeypatch):
+    rows = [log_row(i, i * 9, source=f"s{i % 7}", port=i % 5) for i in range(400)]
+    stored = f"{scratch}/two words%20"  # listed files come back with such names encoded
+    logs(spark, rows).write.parquet(stored)
+    metrics = [Count("n", 300), Distinct("d", 60, "destination_port")]
+    few = rolling_metrics(spark.read.parquet(stored), ["source_ip"], metrics)
+    monkeypatch.setattr(rolling, "TASK_INPUT_BYTES", 500)
+    many = rolling_metrics(spark.read.parquet(stored), ["source_ip"], metrics)
+    assert many.rdd.getNumPartitions() > 4 >= few.rdd.getNumPartitions()
+    cols = ["offset", "n", "d"]
+    assert sorted(few.select(cols).collect()) == sorted(many.select(cols).collect())
