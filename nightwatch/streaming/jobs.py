Count the rare sources once for all starts of the login stream

Symptom: stream_login_scan_night_rules parsed and de-duplicated its whole baseline again each time the stream was restarted.
Evidence: with four starts over 1.2 million records, four equal stages of about 30 task seconds each read, sorted and parsed every record to count events per source.
Fix: store_rare_sources counts and stores the rare sources, and start_login_scan_night_rules takes them as an optional argument; without it, each start counts anew as before.
Effect: at 1 GB of input CPU 2822 -> 1862 s, shuffle 4.69 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 5.12 -> 3.67 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 11323 -> 5494 s, shuffle 29.06 -> 9.44 GB, spill 0.00 -> 0.00 GB, read 30.71 -> 22.02 GB, longest task 49 -> 30 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 2946 -> 1876 s, shuffle 4.69 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 5.12 -> 3.67 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -73,15 +73,24 @@ _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def store_rare_sources(baseline: DataFrame) -> DataFrame:
+    """The rare sources of ``baseline``, counted now and stored, for any number of job starts."""
+    return materialize(detect.rare_sources(baseline))
+
+
 def start_login_scan_night_rules(records: DataFrame, baseline: DataFrame, sink: str, checkpoint: str,
-                                 lateness: str = DEFAULT_LATENESS, trigger: dict | None = None) -> StreamingQuery:
+                                 lateness: str = DEFAULT_LATENESS, trigger: dict | None = None,
+                                 rare: DataFrame | None = None) -> StreamingQuery:
     """Login bursts, wide scans and night access by sources that are rare in ``baseline``, appended to ``sink``.
 
     The rare sources are counted once, when the job starts; restart it to count
-    them anew.  State is kept in RocksDB, which Spark needs for state in parts.
+    them anew.  A restart over an unchanged baseline can be given the ones that
+    ``store_rare_sources`` counted as ``rare`` and then does not read the baseline.
+    State is kept in RocksDB, which Spark needs for state in parts.
     """
     conf = records.sparkSession.conf
-    rare = materialize(detect.rare_sources(baseline))
+    if rare is None:
+        rare = store_rare_sources(baseline)
     writer = (
         count_emitted(login_scan_night_stream(records, rare, lateness))
         .writeStream.format("parquet")

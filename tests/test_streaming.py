@@ -171,6 +171,20 @@ def test_login_scan_night_rules_match_batch_across_restart(spark, scratch):
     assert triggers.late_drops(spark, scratch + "/triggers") == 0
 
 
+def test_restart_with_stored_rare_sources_does_not_read_the_baseline(spark, scratch):
+    night = 14 * 3600 + 600  # two o'clock after the noon that made-up times start from
+    rows = [record(i, payload(night + i, source="192.0.2.1" if i < 3 else "192.0.2.2"), broker_seconds=night + i) for i in range(12)]
+    baseline = parse.read_valid_logs(records(spark, rows + rows[:3]))  # copies count once
+    rare = stream_jobs.store_rare_sources(baseline)
+    _write(spark, scratch + "/topic", "b1", rows)
+    _write(spark, scratch + "/topic", "b2", [record(900, payload(200000, source="stream-end-marker"), broker_seconds=200000)])
+    stream = read_log_stream(spark, folder=scratch + "/topic/*", starting_offsets="earliest")
+    unreadable = baseline.withColumn("source_ip", F.raise_error(F.lit("the baseline was read")).cast("string"))
+    stream_jobs.start_login_scan_night_rules(stream, unreadable, scratch + "/hits", scratch + "/cp", rare=rare).awaitTermination()
+    found = spark.read.parquet(scratch + "/hits").where("rule = 'rare_night'").collect()
+    assert sorted((row["offset"], row["source_ip"], row["metric"]) for row in found) == [(i, "192.0.2.1", 3) for i in range(3)]
+
+
 def test_state_processor_loads_without_the_package(tmp_path):
     sent = cloudpickle.dumps(slices.SourceEvents(10, 100, (2, 4)))
     elsewhere = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
