@@ -40,9 +40,8 @@ def _around(slices: DataFrame, *steps: int) -> DataFrame:
     return slices.select("source_ip", F.explode(F.array(*[F.col("slice") + step for step in steps])).alias("slice")).distinct()
 
 
-def _in_slices(rows: DataFrame, slices: DataFrame) -> DataFrame:
-    """``rows`` whose source and time lie in ``slices``; only the dates of these are read."""
-    dates = [row[0] for row in slices.select(_slice_date(F.col("slice"))).distinct().collect()]
+def _in_slices(rows: DataFrame, slices: DataFrame, dates: set[dt.date]) -> DataFrame:
+    """``rows`` whose source and time lie in ``slices``; only ``dates``, those of the slices, are read."""
     found = rows.where(F.col(DATE_COLUMN).isin(dates)) if dates else rows.limit(0)
     return found.withColumn("slice", _slice(F.col("timestamp"))).join(slices, ["source_ip", "slice"], "left_semi").drop("slice")
 
@@ -65,14 +64,17 @@ def update_threats(records: DataFrame, run_date: dt.date, logs: str, threats: st
 
     reached = known.where(F.col(RUN_COLUMN) == F.lit(run_date)).select("source_ip", _slice(F.col("timestamp")).alias("slice")).distinct()
     open_again = materialize(_around(reached, 0, 1))
-    nearby = _in_slices(known, _around(open_again, -1, 0))
+    # The dates of each slice and of the one before it, which its counts reach back to.
+    days = open_again.select(_slice_date(F.col("slice") - 1), _slice_date(F.col("slice"))).distinct().collect()
+    open_days = {day for _, day in days}
+    nearby = _in_slices(known, _around(open_again, -1, 0), open_days | {day for day, _ in days})
     found = detect.detect_threats(nearby, seconds=SLICE_SECONDS, dedupe_by=RECORD_ID)
-    found = materialize(_in_slices(found, open_again).select(*THREAT_COLUMNS, DATE_COLUMN))
+    found = materialize(_in_slices(found, open_again, open_days).select(*THREAT_COLUMNS, DATE_COLUMN))
 
     stored = read_if_written(spark, threats)
     stored = found.limit(0) if stored is None else stored.select(*found.columns)
     judged = ["request_count", "failed_count", "threat_type", "risk_score"]
-    before = _in_slices(stored, open_again).select(*THREAT_ID, F.struct(*judged).alias("before"))
+    before = _in_slices(stored, open_again, open_days).select(*THREAT_ID, F.struct(*judged).alias("before"))
     compared = found.join(before, THREAT_ID, "left")
     changes = materialize(compared.groupBy(DATE_COLUMN).agg(
         F.count(F.when(F.col("before").isNull(), 1)).alias("added"),

@@ -63,8 +63,10 @@ def replace_dates(dated: DataFrame, path: str, dates: set[dt.date]) -> None:
     repeated call after a failure ends in the same table.
     """
     spark, dated = dated.sparkSession, materialize(dated)  # it may have been read from the same table
-    stored = read_if_written(spark, path)
-    emptied = set() if stored is None else (_dates(stored) & dates) - _dates(dated)
+    emptied = dates - _dates(dated)
+    if emptied:
+        stored, date = read_if_written(spark, path), F.col(DATE_COLUMN)
+        emptied = set() if stored is None else _dates(stored.where(date.isin(*emptied) | date.isNull())) & emptied
     _write_dates(dated, path)
     nothing = dated.drop(DATE_COLUMN).limit(0)
     for date in sorted(emptied):

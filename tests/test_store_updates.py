@@ -74,3 +74,26 @@ def test_upsert_writes_only_touched_dates(spark, scratch):
     found = threat_store.upsert_threat_files(threats((2, 4, 9)), scratch, ["id"])
     assert sorted((r["id"], r["event_date"].day, r["score"]) for r in found.collect()) == [(1, 2, 5), (2, 4, 9), (3, 4, 5)]
     assert {f for f in before if "03-02" in f} <= files()
+
+
+def test_replaced_dates_leave_the_other_dates_unread(spark, scratch, monkeypatch):
+    def threats(*days):
+        return spark.createDataFrame([(day, dt.date(2026, 3, day)) for day in days], "id int, event_date date")
+
+    threat_store.replace_dates(threats(2, 3, 4, 5), scratch, {dt.date(2026, 3, day) for day in (2, 3, 4, 5)})
+    looked_at, dates_of = [], threat_store._dates
+    monkeypatch.setattr(threat_store, "_dates", lambda rows: looked_at.append(dates_of(rows)) or looked_at[-1])
+    # The 3rd stays filled, the 4th becomes empty and the 9th never had a row.
+    threat_store.replace_dates(threats(3), scratch, {dt.date(2026, 3, day) for day in (3, 4, 9)})
+    assert looked_at == [{dt.date(2026, 3, 3)}, {dt.date(2026, 3, 4)}]
+    assert sorted(row["id"] for row in spark.read.parquet(scratch).collect()) == [2, 3, 5]
+
+
+def test_counts_reach_back_over_midnight(spark, scratch):
+    # Made-up failures around midnight: the counts of the second day reach back into the first.
+    midnight = 12 * 3600
+    rows = [record(i, payload(midnight - 30 + i), broker_seconds=midnight - 30 + i) for i in range(60)]
+    logs, threats = scratch + "/logs", scratch + "/threats"
+    for run_date, part in ((dt.date(2026, 3, 2), rows[:30]), (dt.date(2026, 3, 3), rows[30:] + rows[30:35])):
+        incremental.update_threats(records(spark, part), run_date, logs, threats)
+    assert rows_of(spark.read.parquet(threats).select(*THREAT_COLUMNS)) == rows_of(all_threats(records(spark, rows)))
